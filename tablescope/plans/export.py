@@ -23,6 +23,7 @@ from tablescope.operators.missing import (
 )
 from tablescope.operators.profile import profile
 from tablescope.session import new_output_path
+from tablescope.sources.csv_files import find_malformed_records, scan_csv, write_csv_folder
 from tablescope.sources.tables import read_table
 
 TABLE = "export_rows"
@@ -136,3 +137,13 @@ def export_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         F.element_at(names, F.col("position") + 1).alias("column_name"), "labels", "files", "table_label"
     )
+
+
+def profile_export_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the export as a folder of CSV files (one sub-folder per export
+    file), reads the folder back as text, checks record widths, and profiles it."""
+    path = new_output_path(spark, "export_csv")
+    write_csv_folder(export_rows(spark, folder), path, FILE_COLUMN)
+    if find_malformed_records(spark, path).take(1):
+        raise ValueError(f"{path} has records with more fields than the header")
+    return profile(scan_csv(spark, path), "all")
