@@ -49,6 +49,10 @@ class ColumnSpec:
     uint64: bool = False
 
 
+# The spec of any text column: facts of text columns do not depend on position or name.
+TEXT_COLUMN_SPEC = ColumnSpec(0, "", T.StringType(), True)
+
+
 def column_specs(df: DataFrame, text_columns: Iterable[str] | str | None = None) -> list[ColumnSpec]:
     """Specs for every column of ``df``.
 

@@ -21,10 +21,8 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.missing import null_if_missing_token
 from tablescope.functions.sizing import kilobytes
-from pyspark.sql import types as T
-
 from tablescope.operators.evidence import (
-    ColumnSpec,
+    TEXT_COLUMN_SPEC,
     column_bytes,
     empty_evidence,
     kind,
@@ -35,7 +33,6 @@ from tablescope.operators.evidence import (
     text_spark_type,
 )
 
-_TEXT_SPEC = ColumnSpec(0, "", T.StringType(), True)
 
 
 def canonical_text(value: Column, label: Column, spark_type: Column) -> Column:
@@ -74,7 +71,7 @@ def column_table(headers: DataFrame, evidence: DataFrame, key: list[str]) -> Dat
         kind(lab).alias("kind"),
         text_spark_type(e).alias("spark_type"),
         missing(e).alias("missing"),
-        column_bytes(e, _TEXT_SPEC).alias("bytes"),
+        column_bytes(e, TEXT_COLUMN_SPEC).alias("bytes"),
     )
 
 
