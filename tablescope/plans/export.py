@@ -22,6 +22,7 @@ from tablescope.operators.missing import (
     normalize_missing,
 )
 from tablescope.operators.profile import profile
+from tablescope.plans.sqltext import missing_counts_sql, null_token, quote_ident, text_inference_sql, text_missing, typed_text
 from tablescope.session import new_output_path
 from tablescope.sources.csv_files import find_malformed_records, scan_csv, write_csv_folder
 from tablescope.sources.tables import read_table
@@ -147,3 +148,54 @@ def profile_export_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     if find_malformed_records(spark, path).take(1):
         raise ValueError(f"{path} has records with more fields than the header")
     return profile(scan_csv(spark, path), "all")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL over the catalog tables, stating what the jobs above return
+# on data as described. Column types of the typed export, as inferred.
+EXPORT_TYPES = [
+    ("source_file", "STRING"),
+    ("account_ref", "STRING"),
+    ("full_name", "STRING"),
+    ("age", "DOUBLE"),
+    ("monthly_fee", "DOUBLE"),
+    ("tenure_months", "BIGINT"),
+    ("is_active", "BOOLEAN"),
+    ("signup_date", "STRING"),
+    ("plan", "STRING"),
+    ("country_code", "STRING"),
+    ("referral_code", "STRING"),
+    ("notes", "STRING"),
+    ("fax", "DOUBLE"),
+    ("churned", "DOUBLE"),
+]
+_EXPORT_NAMES = [n for n, _ in EXPORT_TYPES]
+_TYPED_EXPORT = ", ".join(f"{typed_text(n, t)} AS {quote_ident(n)}" for n, t in EXPORT_TYPES)
+
+EXPORT_MISSING_COUNTS_SQL = missing_counts_sql(TABLE, [(n, "text") for n in _EXPORT_NAMES])
+
+EXPORT_COLUMNS_WITH_MISSING_SQL = f"SELECT * FROM (\n{EXPORT_MISSING_COUNTS_SQL}\n) WHERE missing > 0"
+
+EXPORT_MISSING_COUNTS_BY_FILE_SQL = missing_counts_sql(TABLE, [(n, "text") for n in _EXPORT_NAMES], FILE_COLUMN)
+
+EXPORT_INFERRED_TYPES_SQL = text_inference_sql(TABLE, _EXPORT_NAMES)
+
+EXPORT_DUPLICATE_COUNT_SQL = (
+    f"WITH typed AS (SELECT {_TYPED_EXPORT} FROM {TABLE}), "
+    f"groups AS (SELECT *, count(*) AS n FROM typed GROUP BY ALL) "
+    "SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS duplicates FROM groups"
+)
+
+EXPORT_DUPLICATES_BY_FILE_SQL = (
+    f"WITH typed AS (SELECT {_TYPED_EXPORT} FROM {TABLE}), "
+    f"pairs AS (SELECT *, count(*) AS n FROM typed GROUP BY ALL), "
+    "marked AS (SELECT source_file, n, count(*) OVER (PARTITION BY "
+    + ", ".join(quote_ident(n) for n in _EXPORT_NAMES[1:])
+    + ") AS files FROM pairs) "
+    "SELECT source_file, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n - 1) AS BIGINT) AS duplicates_within, "
+    "CAST(sum(CASE WHEN files > 1 THEN n ELSE 0 END) AS BIGINT) AS shared_lines FROM marked GROUP BY source_file"
+)
+
+EXPORT_NORMALIZED_SQL = f"SELECT {', '.join(f'{null_token(quote_ident(n))} AS {quote_ident(n)}' for n in _EXPORT_NAMES)} FROM {TABLE}"
+
+EXPORT_MISSING_MASK_SQL = f"SELECT {', '.join(f'{text_missing(quote_ident(n))} AS {quote_ident(n)}' for n in _EXPORT_NAMES)} FROM {TABLE}"

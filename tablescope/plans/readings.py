@@ -14,6 +14,7 @@ from tablescope.operators.duplicates import duplicate_count, flag_duplicates
 from tablescope.operators.memory import column_memory
 from tablescope.operators.missing import missing_counts, missing_counts_by, missing_mask
 from tablescope.operators.profile import profile
+from tablescope.plans.sqltext import float_missing, missing_counts_sql
 from tablescope.sources.tables import read_table
 
 TABLE = "readings"
@@ -100,3 +101,67 @@ def profile_readings_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def readings_missing_share_sampled(spark: SparkSession, folder: str) -> DataFrame:
     return approx_missing_share(readings(spark, folder))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL over the catalog tables, stating what the jobs above return.
+# How each telemetry column counts as missing: float columns also by NaN.
+READINGS_COLUMNS = [
+    ("reading_id", "typed"),
+    ("device_id", "typed"),
+    ("taken_at", "typed"),
+    ("ingested_at", "typed"),
+    ("temperature", "float"),
+    ("humidity", "float"),
+    ("battery_pct", "typed"),
+    ("door_open", "typed"),
+    ("pulse_count", "typed"),
+    ("firmware", "typed"),
+    ("tags", "typed"),
+    ("location", "typed"),
+    ("reading_date", "typed"),
+]
+
+READINGS_MISSING_COUNTS_SQL = missing_counts_sql(TABLE, READINGS_COLUMNS)
+
+READINGS_MISSING_COUNTS_BY_DEVICE_SQL = missing_counts_sql(TABLE, READINGS_COLUMNS, DEVICE_COLUMN)
+
+READINGS_SHAPE_SQL = f"SELECT CAST(count(*) AS BIGINT) AS rows, CAST({len(READINGS_COLUMNS)} AS BIGINT) AS columns FROM {TABLE}"
+
+_EQUALITY_FORM = """reading_id, device_id, taken_at, ingested_at,
+  CASE WHEN isnan(temperature) THEN NULL ELSE temperature + 0.0 END AS temperature,
+  CASE WHEN isnan(humidity) THEN NULL ELSE humidity + 0.0 END AS humidity,
+  battery_pct, door_open, pulse_count, firmware, tags,
+  CASE WHEN location IS NULL THEN NULL ELSE struct_pack(
+    lat := CASE WHEN isnan(location.lat) THEN NULL ELSE location.lat + 0.0 END,
+    lon := CASE WHEN isnan(location.lon) THEN NULL ELSE location.lon + 0.0 END) END AS location,
+  reading_date"""
+
+READINGS_DUPLICATE_COUNT_SQL = (
+    f"WITH groups AS (SELECT *, count(*) AS n FROM (SELECT {_EQUALITY_FORM} FROM {TABLE}) GROUP BY ALL) "
+    "SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS duplicates FROM groups"
+)
+
+READINGS_COLUMN_TYPES_SQL = f"""SELECT CAST(position AS INTEGER) AS position, column_name, dtype,
+  CASE WHEN dtype IN ('int64', 'float64') THEN 'numeric' ELSE 'categorical' END AS kind
+FROM (
+  SELECT 0 AS position, 'reading_id' AS column_name, CASE WHEN count(reading_id) < count(*) THEN 'float64' ELSE 'int64' END AS dtype FROM {TABLE}
+  UNION ALL SELECT 1, 'device_id', 'object'
+  UNION ALL SELECT 2, 'taken_at', 'object'
+  UNION ALL SELECT 3, 'ingested_at', 'object'
+  UNION ALL SELECT 4, 'temperature', 'float64'
+  UNION ALL SELECT 5, 'humidity', 'float64'
+  UNION ALL SELECT 6, 'battery_pct', CASE WHEN count(battery_pct) < count(*) THEN 'float64' ELSE 'int64' END FROM {TABLE}
+  UNION ALL SELECT 7, 'door_open', CASE WHEN count(door_open) < count(*) THEN 'object' ELSE 'bool' END FROM {TABLE}
+  UNION ALL SELECT 8, 'pulse_count', CASE WHEN count(pulse_count) < count(*) THEN 'float64' ELSE 'int64' END FROM {TABLE}
+  UNION ALL SELECT 9, 'firmware', 'object'
+  UNION ALL SELECT 10, 'tags', 'object'
+  UNION ALL SELECT 11, 'location', 'object'
+  UNION ALL SELECT 12, 'reading_date', 'object'
+)"""
+
+READINGS_MISSING_MASK_SQL = "SELECT " + ", ".join(
+    f"{float_missing(n) if mode == 'float' else f'({n} IS NULL)'} AS {n}" for n, mode in READINGS_COLUMNS
+) + f" FROM {TABLE}"
+
+READINGS_NUMERIC_SQL = f"SELECT reading_id, temperature, humidity, battery_pct, pulse_count FROM {TABLE}"

@@ -11,6 +11,7 @@ from tablescope.functions.naming import col
 from tablescope.operators.grouped import record_profiles, table_records
 from tablescope.operators.missing import missing_counts
 from tablescope.operators.profile import profile
+from tablescope.plans.sqltext import missing_counts_sql
 from tablescope.sources.tables import read_table
 
 TABLE = "wide_survey"
@@ -53,3 +54,13 @@ def profile_each_form(spark: SparkSession, folder: str) -> DataFrame:
     names = F.array(*[F.lit(c) for c in others])
     headers = df.select(FORM_COLUMN).distinct().select(FORM_COLUMN, names.alias("names"))
     return record_profiles(records, headers, [FORM_COLUMN])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL: skipped answers per column. The id, timestamp and form
+# columns are missing only when null; q001 ... q140 also by missing tokens.
+SURVEY_COLUMNS = [("response_id", "typed"), ("submitted_at", "typed"), ("form_code", "typed")] + [
+    (f"q{i:03d}", "text") for i in range(1, 141)
+]
+
+SURVEY_MISSING_COUNTS_SQL = missing_counts_sql(TABLE, SURVEY_COLUMNS)
