@@ -8,3 +8,11 @@ partitioned and shuffled by Spark and is not limited to one machine's memory.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Python tasks (the upload tokenizer, the table writer) receive this package's
+# functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
