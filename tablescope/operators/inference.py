@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablescope.functions.missing import null_if_missing_token
 from tablescope.functions.naming import col
@@ -23,6 +24,16 @@ def infer_types(df: DataFrame, text_columns: Iterable[str] | str | None = "all")
     return facts_table(df, specs).select("position", "column_name", "dtype", "kind", "spark_type")
 
 
+# The Spark type each target type name stands for.
+SPARK_TYPES = {
+    "BIGINT": T.LongType(),
+    "DECIMAL(20,0)": T.DecimalType(20, 0),
+    "DOUBLE": T.DoubleType(),
+    "BOOLEAN": T.BooleanType(),
+    "STRING": T.StringType(),
+}
+
+
 def typed_column(text: Column, spark_type: str) -> Column:
     """A text column converted to ``spark_type``; missing tokens become null.
 

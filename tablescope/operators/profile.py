@@ -1,9 +1,8 @@
 """The full profile of a table in one row.
 
 Text columns are labelled, counted and sized by the inference aggregate,
-whose short per-column result also fixes how their cells compare. A second
-pass groups by every column, text cells in their typed form and typed
-columns in their equality form, to get each distinct row and its
+whose short per-column result also fixes the type each converts to. A
+second pass groups by every column in its typed equality form, to get each distinct row and its
 multiplicity ``n``; one global aggregate then sums rows, repeats and, for
 typed columns, missing cells and bytes. Only that grouping shuffles rows,
 and partial aggregation collapses repeats before it.
@@ -29,7 +28,7 @@ from tablescope.functions.sizing import (
     text_form,
 )
 from tablescope.operators.evidence import NUMERIC_LABELS, collect_facts, column_specs, static_kind, typed_label
-from tablescope.operators.grouped import canonical_text
+from tablescope.operators.inference import SPARK_TYPES, typed_column
 
 PROFILE_COLUMNS = (
     "rows",
@@ -59,11 +58,10 @@ def profile(df: DataFrame, text_columns: Iterable[str] | str | None = None) -> D
     facts = {r["position"]: r for r in collect_facts(df, text)} if text else {}
 
     keys, fixed_bytes, bool_parts = [], [], {}
-    if text:
-        labels = string_array([facts[s.position]["dtype"] for s in text])
-        types = string_array([facts[s.position]["spark_type"] for s in text])
-        cells = F.array(*[col(s.name) for s in text])
-        keys.append(F.transform(cells, lambda v, i: canonical_text(v, labels[i], types[i])).alias("__t"))
+    for s in text:
+        stype = facts[s.position]["spark_type"]
+        value = typed_column(col(s.name), stype)
+        keys.append(equality_form(value, SPARK_TYPES[stype]).alias(f"__k{s.position}"))
     for s in typed:
         value = col(s.name)
         if isinstance(s.dtype, T.NumericType):
@@ -76,7 +74,7 @@ def profile(df: DataFrame, text_columns: Iterable[str] | str | None = None) -> D
         keys.append(equality_form(value, s.dtype).alias(f"__k{s.position}"))
 
     row_bytes = sum((b.cast("long") for b in fixed_bytes), F.lit(0).cast("long"))
-    names = (["__t"] if text else []) + [f"__k{s.position}" for s in typed]
+    names = [f"__k{s.position}" for s in text + typed]
     distinct_rows = (
         df.select(*keys, row_bytes.alias("__b"), *[b.alias(f"__o{i}") for i, b in bool_parts.items()])
         .groupBy(*names)
