@@ -163,3 +163,30 @@ def test_daily_outcomes(records):
     assert sum(r["uploads"] for r in days) == 11
     assert all(r["uploads"] == r["succeeded"] + r["failed"] for r in days)
     assert sum(r["total_rows"] for r in days) == 5 + 3 + 1 + 2 + 0 + 1
+
+
+def test_profile_files_by_path(spark, tmp_path):
+    from tablescope.plans.files import profile_files, profile_to_json
+
+    # Made-up CSV files: one that parses and one with a record too wide.
+    (tmp_path / "good.csv").write_bytes(UPLOADS[0][2])
+    (tmp_path / "bad.csv").write_bytes(b"a,b\n1,2,3\n")
+    (tmp_path / "notes.txt").write_bytes(b"a\n1\n")
+    got = {r["filename"].rsplit("/", 1)[-1]: r for r in profile_files(spark, str(tmp_path)).collect()}
+    assert sorted(got) == ["bad.csv", "good.csv"]
+    good = got["good.csv"]
+    assert good["success"] and good["error"] is None
+    assert good["profile"]["dataset"].asDict() == {"rows": 5, "columns": 6, "duplicates": 2, "memory_usage_kb": 0.77}
+    assert (got["bad.csv"]["success"], got["bad.csv"]["profile"]) == (False, None)
+    docs = {r["filename"].rsplit("/", 1)[-1]: json.loads(r["json"]) for r in profile_to_json(profile_files(spark, str(tmp_path))).collect()}
+    assert list(docs["good.csv"]) == ["success", "filename", "profile"]
+    assert list(docs["bad.csv"]) == ["success", "error"]
+
+
+def test_profile_export_files_add_up(spark, small):
+    from tablescope.plans.export import profile_export
+    from tablescope.plans.files import profile_export_files
+
+    parts = profile_export_files(spark, small).collect()
+    assert all(r["success"] for r in parts)
+    assert sum(r["profile"]["dataset"]["rows"] for r in parts) == profile_export(spark, small).first()["rows"]
