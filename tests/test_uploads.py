@@ -190,3 +190,14 @@ def test_profile_export_files_add_up(spark, small):
     parts = profile_export_files(spark, small).collect()
     assert all(r["success"] for r in parts)
     assert sum(r["profile"]["dataset"]["rows"] for r in parts) == profile_export(spark, small).first()["rows"]
+
+
+def test_successive_uploads_cross_buckets(spark):
+    from tablescope.plans.uploads import successive_uploads
+
+    # Made-up uploads of two filenames, spread over several hours, with a tie on time.
+    t = [T0 + dt.timedelta(minutes=m) for m in (0, 5, 5, 130, 600, 601)]
+    rows = [("a", 1, t[0]), ("a", 3, t[2]), ("a", 2, t[1]), ("a", 4, t[3]), ("b", 5, t[4]), ("a", 6, t[5])]
+    df = spark.createDataFrame(rows, "filename string, file_id long, received_at timestamp")
+    got = sorted(tuple(r) for r in successive_uploads(df).collect())
+    assert got == [("a", 2, 1), ("a", 3, 2), ("a", 4, 3), ("a", 6, 4)]
