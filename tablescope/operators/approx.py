@@ -1,8 +1,8 @@
-"""Cheap estimates: distinct rows by HyperLogLog++ and missing shares by sampling."""
+"""Cheap estimates: distinct rows by HyperLogLog sketches and missing shares by sampling."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.missing import is_missing_typed
@@ -10,25 +10,33 @@ from tablescope.functions.naming import col
 from tablescope.operators.duplicates import equality_keys
 from tablescope.operators.evidence import column_specs
 
-# Relative standard deviation asked of HyperLogLog++: a quarter of the 0.02
-# error the estimates promise, which leaves about four standard deviations.
-DISTINCT_RSD = 0.005
+# log2 of the HyperLogLog sketch size. 2^16 buckets give a relative standard
+# error of about 1.04 / 256 = 0.4%, so the promised 0.02 bound is about five
+# standard errors. The sketch is one binary buffer that merges across
+# partitions and micro-batches.
+SKETCH_LG_K = 16
+
+
+def approx_distinct(column: Column, lg_k: int = SKETCH_LG_K) -> Column:
+    """Aggregate expression: estimated number of distinct non-null values."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_BELOW_ROWS = 1_000_000
 
 
-def approx_duplicate_count(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_duplicate_count(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """(rows, distinct_estimate, duplicates_estimate) in one pass with no row shuffle.
 
-    Each row is hashed as (is-null flag, value) pairs so that rows differing
-    only in where their nulls sit do not hash alike.
+    Each typed row, in its equality form, is hashed to 64 bits as (is-null
+    flag, value) pairs, so rows differing only in where their nulls sit do
+    not hash alike; the hashes feed one HyperLogLog sketch.
     """
     keys = equality_keys(df)
     pairs = []
     for k in keys:
         pairs.extend([k.isNull(), k])
-    distinct = F.approx_count_distinct(F.struct(*pairs), rsd).cast("double")
+    distinct = approx_distinct(F.xxhash64(*pairs), lg_k)
     out = df.agg(F.count(F.lit(1)).cast("long").alias("rows"), distinct.alias("distinct_estimate"))
     return out.select("rows", "distinct_estimate", (F.col("rows") - F.col("distinct_estimate")).alias("duplicates_estimate"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.operators.approx import DISTINCT_RSD
+from tablescope.operators.approx import SKETCH_LG_K, approx_distinct
 from tablescope.plans.uploads import OUTCOME_COLUMNS, outcomes
 from tablescope.session import new_output_path
 from tablescope.sources.uploads import tokenize_uploads
@@ -39,13 +39,13 @@ def upload_profiles_result(spark: SparkSession, paths: StreamPaths) -> DataFrame
     return all_epochs(spark, paths.result("outcomes")).select(*OUTCOME_COLUMNS)
 
 
-def running_upload_estimates(stream: DataFrame, paths: StreamPaths, rsd: float = DISTINCT_RSD) -> None:
-    """Updates the upload count and HyperLogLog++ estimates of distinct file ids
+def running_upload_estimates(stream: DataFrame, paths: StreamPaths, lg_k: int = SKETCH_LG_K) -> None:
+    """Updates the upload count and HyperLogLog estimates of distinct file ids
     and filenames; the sketches are the only state."""
     estimates = stream.agg(
         F.count(F.lit(1)).alias("uploads"),
-        F.approx_count_distinct("file_id", rsd).alias("distinct_files"),
-        F.approx_count_distinct("filename", rsd).alias("distinct_filenames"),
+        approx_distinct(F.col("file_id"), lg_k).alias("distinct_files"),
+        approx_distinct(F.col("filename"), lg_k).alias("distinct_filenames"),
     )
     out = paths.result("estimates")
     run_until_caught_up(estimates, paths.checkpoint("estimates"), lambda df, e: write_epoch(df, out, e), "complete")
