@@ -22,9 +22,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tablescope") -> SparkSession:
-    """A session with the recommended settings, for local runs and tests."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tablescope", driver_memory: str = "8g"
+) -> SparkSession:
+    """A session with the recommended settings, for local runs and tests.
+
+    In local mode every task runs in the driver's JVM, so ``driver_memory``
+    is the memory of the whole run.
+    """
+    builder = SparkSession.builder.master(master).appName(app_name).config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
