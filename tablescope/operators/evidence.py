@@ -79,18 +79,25 @@ def column_specs(df: DataFrame, text_columns: Iterable[str] | str | None = None)
 
 
 def text_evidence(text: Column) -> Column:
-    """Aggregate expression: the evidence struct of a text column."""
+    """Aggregate expression: the evidence struct of a text column.
+
+    The patterns are tried from the most to the least specific and stop at
+    the first match: an integer is a number without trying the number
+    pattern, and a number is never tried as a boolean.
+    """
     value = null_if_missing_token(text)
     is_integer = value.rlike(INTEGER_PATTERN)
+    is_number = is_integer | value.rlike(NUMBER_PATTERN)
+    is_boolean = ~is_number & value.rlike(BOOLEAN_PATTERN)
     as_decimal = value.try_cast("decimal(20,0)")
     return F.struct(
         F.count(F.lit(1)).alias("rows"),
         F.count(value).alias("present"),
         F.count_if(is_integer).alias("integers"),
         F.count_if(is_integer & value.try_cast("bigint").isNotNull()).alias("int64s"),
-        F.count_if(is_integer & (as_decimal >= 0) & (as_decimal <= F.lit(Decimal(UINT64_MAX)))).alias("uint64s"),
-        F.count_if(value.rlike(NUMBER_PATTERN)).alias("numbers"),
-        F.count_if(value.rlike(BOOLEAN_PATTERN)).alias("booleans"),
+        F.count_if(is_integer & as_decimal.between(0, F.lit(Decimal(UINT64_MAX)))).alias("uint64s"),
+        F.count_if(is_number).alias("numbers"),
+        F.count_if(is_boolean).alias("booleans"),
         F.coalesce(F.sum(text_cell_bytes(value)), F.lit(0).cast("long")).alias("text_bytes"),
     )
 
