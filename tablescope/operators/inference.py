@@ -78,11 +78,3 @@ def apply_types(df: DataFrame, text_columns: Iterable[str] | str | None = "all")
     specs = column_specs(df, text_columns)
     return df.select(*typed_select(specs, collect_types(df, specs)))
 
-
-def typed_with_labels(df: DataFrame, text_columns: Iterable[str] | str | None = "all"):
-    """(typed DataFrame, specs of the typed table, labels of its columns)."""
-    specs = column_specs(df, text_columns)
-    types = collect_types(df, specs)
-    typed = df.select(*typed_select(specs, types))
-    typed_specs = column_specs(typed, None)
-    return typed, typed_specs, [t[0] for t in types]
