@@ -22,7 +22,15 @@ from tablescope.operators.missing import (
     normalize_missing,
 )
 from tablescope.operators.profile import profile
-from tablescope.plans.sqltext import missing_counts_sql, null_token, quote_ident, text_inference_sql, text_missing, typed_text
+from tablescope.plans.sqltext import (
+    missing_counts_sql,
+    null_token,
+    quote_ident,
+    text_inference_sql,
+    text_memory_sql,
+    text_missing,
+    typed_text,
+)
 from tablescope.session import new_output_path
 from tablescope.sources.csv_files import find_malformed_records, scan_csv, write_csv_folder
 from tablescope.sources.tables import read_table
@@ -180,6 +188,12 @@ EXPORT_MISSING_COUNTS_BY_FILE_SQL = missing_counts_sql(TABLE, [(n, "text") for n
 
 EXPORT_INFERRED_TYPES_SQL = text_inference_sql(TABLE, _EXPORT_NAMES)
 
+EXPORT_COLUMN_MEMORY_SQL = text_memory_sql(TABLE, _EXPORT_NAMES)
+
+EXPORT_TABLE_MEMORY_KB_SQL = (
+    f"SELECT round_even((sum(bytes) + 132) / 1024.0, 2) AS memory_usage_kb FROM (\n{EXPORT_COLUMN_MEMORY_SQL}\n)"
+)
+
 EXPORT_DUPLICATE_COUNT_SQL = (
     f"WITH typed AS (SELECT {_TYPED_EXPORT} FROM {TABLE}), "
     f"groups AS (SELECT *, count(*) AS n FROM typed GROUP BY ALL) "

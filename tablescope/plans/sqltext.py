@@ -57,8 +57,18 @@ def missing_counts_sql(table: str, columns: list[tuple[str, str]], group: str |
     return "\nUNION ALL\n".join(parts)
 
 
-def text_inference_sql(table: str, names: list[str]) -> str:
-    """Label, kind and target type of each text column from all its cells."""
+def _text_bytes(v: str) -> str:
+    """Bytes of a non-null text cell held as a Python str."""
+    return (
+        f"CASE WHEN strlen({v}) = length({v}) THEN 49 + length({v}) "
+        f"WHEN regexp_matches({v}, '^[\\x00-\\xff]*$') THEN 65 + length({v}) "
+        f"WHEN NOT regexp_matches({v}, '[\\x{{10000}}-\\x{{10ffff}}]') THEN 66 + 2 * length({v}) "
+        f"ELSE 68 + 4 * length({v}) END"
+    )
+
+
+def text_evidence_sql(table: str, names: list[str]) -> str:
+    """Per-column evidence of text columns: counts and summed text bytes."""
     parts = []
     for position, name in enumerate(names):
         v = null_token(quote_ident(name))
@@ -70,18 +80,39 @@ def text_inference_sql(table: str, names: list[str]) -> str:
             f"count(*) FILTER (WHERE {is_int} AND TRY_CAST({trimmed} AS BIGINT) IS NOT NULL) AS i64, "
             f"count(*) FILTER (WHERE {is_int} AND TRY_CAST({trimmed} AS HUGEINT) BETWEEN 0 AND 18446744073709551615) AS u64, "
             f"count(*) FILTER (WHERE regexp_matches({v}, {SQL_NUMBER})) AS nums, "
-            f"count(*) FILTER (WHERE regexp_matches({v}, {SQL_BOOLEAN})) AS bools FROM {table}"
+            f"count(*) FILTER (WHERE regexp_matches({v}, {SQL_BOOLEAN})) AS bools, "
+            f"coalesce(sum({_text_bytes(v)}), 0) AS text_bytes FROM {table}"
         )
-    evidence = "\nUNION ALL\n".join(parts)
-    label = (
-        "CASE WHEN n = 0 THEN 'object' WHEN present = 0 THEN 'float64' "
-        "WHEN ints = present THEN (CASE WHEN i64 = present THEN (CASE WHEN present = n THEN 'int64' ELSE 'float64' END) "
-        "WHEN u64 = present AND present = n THEN 'uint64' ELSE 'object' END) "
-        "WHEN nums = present THEN 'float64' "
-        "WHEN bools = present THEN (CASE WHEN present = n THEN 'bool' ELSE 'object' END) ELSE 'object' END"
+    return "\nUNION ALL\n".join(parts)
+
+
+LABEL_SQL = (
+    "CASE WHEN n = 0 THEN 'object' WHEN present = 0 THEN 'float64' "
+    "WHEN ints = present THEN (CASE WHEN i64 = present THEN (CASE WHEN present = n THEN 'int64' ELSE 'float64' END) "
+    "WHEN u64 = present AND present = n THEN 'uint64' ELSE 'object' END) "
+    "WHEN nums = present THEN 'float64' "
+    "WHEN bools = present THEN (CASE WHEN present = n THEN 'bool' ELSE 'object' END) ELSE 'object' END"
+)
+
+
+def text_memory_sql(table: str, names: list[str]) -> str:
+    """Bytes of each text column under the fixed size model, by its label."""
+    bytes_expr = (
+        "CASE WHEN dtype IN ('int64', 'uint64', 'float64') THEN 8 * n WHEN dtype = 'bool' THEN n "
+        "WHEN present > 0 AND bools = present THEN 32 * (n - present) + 36 * present "
+        "ELSE 32 * (n - present) + text_bytes END"
+    )
+    return (
+        f"WITH ev AS (\n{text_evidence_sql(table, names)}\n), labelled AS (SELECT *, {LABEL_SQL} AS dtype FROM ev)\n"
+        f"SELECT CAST(position AS INTEGER) AS position, column_name, CAST({bytes_expr} AS BIGINT) AS bytes FROM labelled"
     )
+
+
+def text_inference_sql(table: str, names: list[str]) -> str:
+    """Label, kind and target type of each text column from all its cells."""
+    evidence = text_evidence_sql(table, names)
     return (
-        f"WITH ev AS (\n{evidence}\n), labelled AS (SELECT *, {label} AS dtype FROM ev)\n"
+        f"WITH ev AS (\n{evidence}\n), labelled AS (SELECT *, {LABEL_SQL} AS dtype FROM ev)\n"
         "SELECT CAST(position AS INTEGER) AS position, column_name, dtype, "
         "CASE WHEN dtype IN ('int64', 'uint64', 'float64') THEN 'numeric' ELSE 'categorical' END AS kind, "
         "CASE dtype WHEN 'int64' THEN 'BIGINT' WHEN 'uint64' THEN 'DECIMAL(20,0)' WHEN 'float64' THEN 'DOUBLE' "
