@@ -14,7 +14,7 @@ from tablescope.operators.duplicates import duplicate_count, flag_duplicates
 from tablescope.operators.memory import column_memory
 from tablescope.operators.missing import missing_counts, missing_counts_by, missing_mask
 from tablescope.operators.profile import profile
-from tablescope.plans.sqltext import float_missing, missing_counts_sql
+from tablescope.plans.sqltext import float_missing, missing_counts_sql, text_bytes_sql
 from tablescope.sources.tables import read_table
 
 TABLE = "readings"
@@ -165,3 +165,41 @@ READINGS_MISSING_MASK_SQL = "SELECT " + ", ".join(
 ) + f" FROM {TABLE}"
 
 READINGS_NUMERIC_SQL = f"SELECT reading_id, temperature, humidity, battery_pct, pulse_count FROM {TABLE}"
+
+
+def _timestamp_text_length(c: str) -> str:
+    micros = f"(epoch_us({c}) % 1000000)"
+    return (
+        f"(19 + CASE WHEN {micros} = 0 THEN 0 "
+        f"ELSE 1 + length(rtrim(lpad(CAST({micros} AS VARCHAR), 6, '0'), '0')) END)"
+    )
+
+
+def _object_bytes(c: str, text: str) -> str:
+    return f"coalesce(sum(CASE WHEN {c} IS NULL THEN 32 ELSE {text_bytes_sql(text)} END), 0)"
+
+
+_TAGS_TEXT = "('[' || array_to_string(list_transform(tags, lambda x: coalesce(x, 'null')), ', ') || ']')"
+_LOCATION_TEXT = (
+    "('{' || coalesce(CAST(location.lat AS VARCHAR), 'null') || ', ' "
+    "|| coalesce(CAST(location.lon AS VARCHAR), 'null') || '}')"
+)
+
+# Bytes per telemetry column: numbers 8, a boolean column with nulls as
+# objects, everything else as the text it renders to.
+READINGS_COLUMN_MEMORY_SQL = f"""SELECT CAST(position AS INTEGER) AS position, column_name, CAST(bytes AS BIGINT) AS bytes FROM (
+  SELECT 0 AS position, 'reading_id' AS column_name, 8 * count(*) AS bytes FROM {TABLE}
+  UNION ALL SELECT 1, 'device_id', {_object_bytes("device_id", "device_id")} FROM {TABLE}
+  UNION ALL SELECT 2, 'taken_at', coalesce(sum(CASE WHEN taken_at IS NULL THEN 32 ELSE 49 + {_timestamp_text_length("taken_at")} END), 0) FROM {TABLE}
+  UNION ALL SELECT 3, 'ingested_at', coalesce(sum(CASE WHEN ingested_at IS NULL THEN 32 ELSE 49 + {_timestamp_text_length("ingested_at")} END), 0) FROM {TABLE}
+  UNION ALL SELECT 4, 'temperature', 8 * count(*) FROM {TABLE}
+  UNION ALL SELECT 5, 'humidity', 8 * count(*) FROM {TABLE}
+  UNION ALL SELECT 6, 'battery_pct', 8 * count(*) FROM {TABLE}
+  UNION ALL SELECT 7, 'door_open', CASE WHEN count(door_open) < count(*)
+    THEN 32 * (count(*) - count(door_open)) + 36 * count(door_open) ELSE count(*) END FROM {TABLE}
+  UNION ALL SELECT 8, 'pulse_count', 8 * count(*) FROM {TABLE}
+  UNION ALL SELECT 9, 'firmware', {_object_bytes("firmware", "firmware")} FROM {TABLE}
+  UNION ALL SELECT 10, 'tags', {_object_bytes("tags", _TAGS_TEXT)} FROM {TABLE}
+  UNION ALL SELECT 11, 'location', {_object_bytes("location", _LOCATION_TEXT)} FROM {TABLE}
+  UNION ALL SELECT 12, 'reading_date', coalesce(sum(CASE WHEN reading_date IS NULL THEN 32 ELSE 59 END), 0) FROM {TABLE}
+)"""

@@ -57,7 +57,7 @@ def missing_counts_sql(table: str, columns: list[tuple[str, str]], group: str |
     return "\nUNION ALL\n".join(parts)
 
 
-def _text_bytes(v: str) -> str:
+def text_bytes_sql(v: str) -> str:
     """Bytes of a non-null text cell held as a Python str."""
     return (
         f"CASE WHEN strlen({v}) = length({v}) THEN 49 + length({v}) "
@@ -81,7 +81,7 @@ def text_evidence_sql(table: str, names: list[str]) -> str:
             f"count(*) FILTER (WHERE {is_int} AND TRY_CAST({trimmed} AS HUGEINT) BETWEEN 0 AND 18446744073709551615) AS u64, "
             f"count(*) FILTER (WHERE regexp_matches({v}, {SQL_NUMBER})) AS nums, "
             f"count(*) FILTER (WHERE regexp_matches({v}, {SQL_BOOLEAN})) AS bools, "
-            f"coalesce(sum({_text_bytes(v)}), 0) AS text_bytes FROM {table}"
+            f"coalesce(sum({text_bytes_sql(v)}), 0) AS text_bytes FROM {table}"
         )
     return "\nUNION ALL\n".join(parts)
 
