@@ -180,6 +180,20 @@ EXPORT_TYPES = [
 _EXPORT_NAMES = [n for n, _ in EXPORT_TYPES]
 _TYPED_EXPORT = ", ".join(f"{typed_text(n, t)} AS {quote_ident(n)}" for n, t in EXPORT_TYPES)
 
+_NUMERIC_TYPES = ("BIGINT", "DOUBLE")
+
+EXPORT_TYPED_SQL = f"SELECT {', '.join(f'{typed_text(n, t, False)} AS {quote_ident(n)}' for n, t in EXPORT_TYPES)} FROM {TABLE}"
+
+EXPORT_NUMERIC_SQL = (
+    f"SELECT {', '.join(f'{typed_text(n, t, False)} AS {quote_ident(n)}' for n, t in EXPORT_TYPES if t in _NUMERIC_TYPES)} "
+    f"FROM {TABLE}"
+)
+
+EXPORT_CATEGORICAL_SQL = (
+    f"SELECT {', '.join(f'{typed_text(n, t, False)} AS {quote_ident(n)}' for n, t in EXPORT_TYPES if t not in _NUMERIC_TYPES)} "
+    f"FROM {TABLE}"
+)
+
 EXPORT_MISSING_COUNTS_SQL = missing_counts_sql(TABLE, [(n, "text") for n in _EXPORT_NAMES])
 
 EXPORT_COLUMNS_WITH_MISSING_SQL = f"SELECT * FROM (\n{EXPORT_MISSING_COUNTS_SQL}\n) WHERE missing > 0"

@@ -121,11 +121,11 @@ def text_inference_sql(table: str, names: list[str]) -> str:
     )
 
 
-def typed_text(name: str, spark_type: str) -> str:
-    """A text column converted to ``spark_type`` with -0.0 folded into 0.0."""
+def typed_text(name: str, spark_type: str, fold_zero: bool = True) -> str:
+    """A text column converted to ``spark_type``; with ``fold_zero`` -0.0 becomes 0.0."""
     v = null_token(quote_ident(name))
     if spark_type == "DOUBLE":
-        return f"(TRY_CAST({v} AS DOUBLE) + 0.0)"
+        return f"(TRY_CAST({v} AS DOUBLE) + 0.0)" if fold_zero else f"TRY_CAST({v} AS DOUBLE)"
     if spark_type == "BIGINT":
         return f"TRY_CAST({v} AS BIGINT)"
     if spark_type == "BOOLEAN":
