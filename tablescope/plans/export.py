@@ -194,6 +194,17 @@ EXPORT_CATEGORICAL_SQL = (
     f"FROM {TABLE}"
 )
 
+_ALL_EXPORT_COLUMNS = ", ".join(quote_ident(n) for n in _EXPORT_NAMES)
+
+# Equal typed rows of the export are identical, so which copy is kept or
+# flagged does not change the rows returned.
+EXPORT_FLAGGED_SQL = (
+    f"SELECT *, row_number() OVER (PARTITION BY {_ALL_EXPORT_COLUMNS}) > 1 AS is_duplicate "
+    f"FROM ({EXPORT_TYPED_SQL})"
+)
+
+EXPORT_DEDUPLICATED_SQL = f"SELECT DISTINCT * FROM ({EXPORT_TYPED_SQL})"
+
 EXPORT_MISSING_COUNTS_SQL = missing_counts_sql(TABLE, [(n, "text") for n in _EXPORT_NAMES])
 
 EXPORT_COLUMNS_WITH_MISSING_SQL = f"SELECT * FROM (\n{EXPORT_MISSING_COUNTS_SQL}\n) WHERE missing > 0"
