@@ -133,3 +133,38 @@ def test_survey_profile_agrees_with_per_form_rows(spark, small):
     forms = survey.profile_each_form(spark, small).collect()
     assert sum(r["rows"] for r in forms) == whole["rows"]
     assert whole["columns"] == 143 and all(r["columns"] == 142 for r in forms)
+
+
+def _timestamp_text(ts):
+    text = ts.strftime("%Y-%m-%d %H:%M:%S")
+    if ts.microsecond:
+        text += "." + f"{ts.microsecond:06d}".rstrip("0")
+    return text
+
+
+def _survey_as_text(folder):
+    """The survey with its id and timestamp rendered as text, as they are sized
+    and compared; the form codes are plain text that no rule reads as a number."""
+    table = pq.read_table(f"{folder}/wide_survey.parquet")
+    names = table.column_names
+    rows = []
+    for r in table.to_pylist():
+        r["response_id"] = None if r["response_id"] is None else str(r["response_id"])
+        r["submitted_at"] = None if r["submitted_at"] is None else _timestamp_text(r["submitted_at"])
+        rows.append(tuple(r[n] for n in names))
+    return names, rows
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_survey_profiles_match_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
+    names, rows = _survey_as_text(folder)
+    assert as_dict(survey.profile_survey(spark, folder).first()) == bf.profile_text_table(names, rows)
+    got = {r["form_code"]: as_dict(r) for r in survey.profile_each_form(spark, folder).collect()}
+    form = names.index("form_code")
+    keep = [i for i in range(len(names)) if i != form]
+    for code in {r[form] for r in rows}:
+        expected = bf.profile_text_table([names[i] for i in keep], [tuple(r[i] for i in keep) for r in rows if r[form] == code])
+        have = got[code]
+        have.pop("form_code")
+        assert have == expected, code
