@@ -46,15 +46,25 @@ def shared_folder(spark: SparkSession) -> str:
     is unset (local runs and tests) a fresh local folder is made and set.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not folder and context is not None:
+        folder = context.getCheckpointDir()
     if not folder:
         folder = tempfile.mkdtemp(prefix="tablescope-")
         spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
+        if context is not None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions that have none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A folder path, unique to this run, under the shared folder."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
