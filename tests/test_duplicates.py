@@ -64,3 +64,49 @@ def test_missing_share_sampled_within_bound(spark, medium):
     sampled = approx_missing_share(df, fraction=0.5, below_rows=1).collect()
     assert all(abs(r["missing_share"] - counts[r["column_name"]] / n) < 0.05 for r in sampled)
     assert len({r["sampled_rows"] for r in sampled}) == 1
+
+
+def test_random_typed_rows_match_rules(spark):
+    import random
+
+    from tests import brute_force as bf
+
+    rng = random.Random(11)
+    floats = [0.0, -0.0, float("nan"), None, 1.5, float("inf")]
+    rows = []
+    for _ in range(400):
+        rows.append(
+            (
+                rng.choice([1, 2, None]),
+                rng.choice(floats),
+                rng.choice([None, [], ["a"], ["a", None], [None, "a"]]),
+                rng.choice([None, {"x": rng.choice(floats), "y": rng.choice([1, None])}]),
+            )
+        )
+    df = spark.createDataFrame(rows, "i int, d double, tags array<string>, s struct<x: double, y: int>")
+    got = duplicate_count(df).first()
+    assert (got["rows"], got["duplicates"]) == (len(rows), bf.duplicate_count(rows))
+    assert flag_duplicates(df).filter("is_duplicate").count() == got["duplicates"]
+
+
+def test_missing_counts_by_group_add_up(spark, odd):
+    from tablescope.plans import export
+
+    whole = {r["position"]: r["missing"] for r in export.export_missing_counts(spark, odd).collect()}
+    by_file = export.export_missing_counts_by_file(spark, odd).groupBy("position").sum("missing").collect()
+    assert {r[0]: r[1] for r in by_file} == {p: m for p, m in whole.items() if p != 0}
+    by_device = readings.readings_missing_counts_by_device(spark, odd).groupBy("position").sum("missing").collect()
+    whole_r = {r["position"]: r["missing"] for r in readings.readings_missing_counts(spark, odd).collect()}
+    assert {r[0]: r[1] for r in by_device} == {p: m for p, m in whole_r.items() if p != 1}
+
+
+def test_days_add_up(spark, odd):
+    days = readings.profile_readings_by_day(spark, odd).collect()
+    whole = readings.profile_readings(spark, odd).first()
+    assert sum(r["rows"] for r in days) == whole["rows"]
+    totals = {}
+    for r in days:
+        for k, v in r["missing_values"].items():
+            totals[k] = totals.get(k, 0) + v
+    assert totals == dict(whole["missing_values"])
+    assert sum(r["duplicates"] for r in days) <= whole["duplicates"]
