@@ -7,8 +7,10 @@ profiled on its own rows only, so a column can be int64 in one table and
 float64 in another.
 
 Cells are exploded into ``(key, position, value)`` and reduced to per-column
-evidence by a partial aggregate. The labels of each table (one short array
-per table) are joined back to its records to compare them by typed value;
+evidence by a partial aggregate; the resulting column facts (one short array
+per table) are checkpointed, since both the comparison of records and the
+profile read them. The labels are joined back to each table's records to
+compare them by typed value;
 adaptive execution broadcasts the labels when small and splits the
 partition of a hot table when not. Nothing collects a table's rows into one
 task or onto the driver.
@@ -32,6 +34,7 @@ from tablescope.operators.evidence import (
     text_label,
     text_spark_type,
 )
+from tablescope.session import materialize
 
 
 
@@ -126,7 +129,7 @@ def profile_columns(summary_cols: Column) -> list[Column]:
 def record_profiles(records: DataFrame, headers: DataFrame, key: list[str]) -> DataFrame:
     """One profile row per table: key..., rows, columns, duplicates,
     memory_usage_kb, numeric, categorical, missing_values, data_types."""
-    summary = summarize_columns(column_table(headers, cell_evidence(records, key), key), key)
+    summary = materialize(summarize_columns(column_table(headers, cell_evidence(records, key), key), key))
     counted = repeats(records, summary, key)
     out = summary.join(counted, on=key, how="left")
     fields = profile_columns(F.col("cols"))

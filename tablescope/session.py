@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around. Adaptive execution re-plans joins at
 # run time (broadcasting a side only when its measured size is small) and
@@ -68,3 +68,11 @@ def _context(spark: SparkSession):
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A folder path, unique to this run, under the shared folder."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved in the shared folder (a reliable
+    checkpoint), for small intermediate tables that several later steps
+    read: the later steps read the saved copy instead of recomputing it."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
