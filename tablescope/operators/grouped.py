@@ -151,9 +151,11 @@ def conflicting_labels(records: DataFrame, key: str) -> DataFrame:
     """(position, labels, files, table_label) for columns whose tables disagree.
 
     Per-table labels come from per-table evidence; the whole-table label from
-    the same evidence summed, since every count in it is additive.
+    the same evidence summed, since every count in it is additive. The
+    evidence (one row per table and column) is checkpointed so that it is
+    computed once for both.
     """
-    ev = cell_evidence(records, [key])
+    ev = materialize(cell_evidence(records, [key]))
     per_table = ev.select(key, "position", text_label(F.col("e")).alias("label"))
     whole = ev.groupBy("position").agg(sum_evidence(F.col("e")).alias("e")).select(
         "position", text_label(F.col("e")).alias("table_label")
