@@ -56,7 +56,7 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     return df.toDF(*names)
 
 
-def find_malformed_records(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def find_malformed_rows(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """(filename, record, expected_fields, found_fields, parsed_fields): records with
     more fields than the header.
 
