@@ -41,15 +41,18 @@ from tablescope.session import materialize
 def canonical_text(value: Column, label: Column, spark_type: Column) -> Column:
     """A text cell as the text of its typed value, so that equal typed values
     compare equal: '19.99' and '19.990' in a float64 column, '7' and '+007' in
-    an int64 column, 'True' and 'TRUE' in a boolean one. Missing is null."""
+    an int64 column, 'True' and 'TRUE' in a boolean one. Missing is null.
+
+    Plain text, the commonest case, is tested first; adding 0.0 folds -0.0
+    into 0.0 with a single conversion of the cell.
+    """
     v = null_if_missing_token(value)
-    d = v.try_cast("double")
     return (
-        F.when(label == "int64", v.try_cast("bigint").cast("string"))
+        F.when(spark_type == "STRING", v)
+        .when(label == "int64", v.try_cast("bigint").cast("string"))
+        .when(label == "float64", (v.try_cast("double") + F.lit(0.0)).cast("string"))
         .when(label == "uint64", v.try_cast("decimal(20,0)").cast("string"))
-        .when(label == "float64", F.when(d == 0, F.lit("0.0")).otherwise(d.cast("string")))
-        .when(spark_type == "BOOLEAN", F.lower(v))
-        .otherwise(v)
+        .otherwise(F.lower(v))
     )
 
 
