@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EPOCH = "epoch"
+ATTEMPT = "attempt"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -20,9 +22,26 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(folder)
 
 
+def epoch_path(out: str, epoch: int) -> str:
+    """A new folder for one attempt at one micro-batch's result.
+
+    A micro-batch that runs again after a restart writes a second attempt
+    beside the first instead of replacing it; attempts of one batch hold the
+    same rows, and readers take one committed attempt per batch (a write
+    that never committed leaves no data files).
+    """
+    return f"{out}/{EPOCH}={epoch}/{ATTEMPT}=a{uuid.uuid4().hex}"
+
+
 def write_epoch(batch: DataFrame, out: str, epoch: int) -> None:
-    """Writes one micro-batch result, replacing a partial write of the same batch."""
-    batch.write.mode("overwrite").parquet(f"{out}/{EPOCH}={epoch}")
+    """Writes one micro-batch result into a new attempt folder."""
+    batch.write.parquet(epoch_path(out, epoch))
+
+
+def _one_attempt_per_epoch(df: DataFrame) -> DataFrame:
+    chosen = df.groupBy(F.col(EPOCH).alias("__e")).agg(F.max(ATTEMPT).alias("__a"))
+    kept = df.join(chosen, (F.col(EPOCH) == F.col("__e")) & (F.col(ATTEMPT) == F.col("__a")), "inner")
+    return kept.drop("__e", "__a", ATTEMPT)
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], mode: str) -> None:
@@ -44,11 +63,11 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[
 def latest_epoch(spark: SparkSession, out: str) -> DataFrame:
     """The result written by the last micro-batch (for jobs that rewrite their
     whole result every batch)."""
-    df = spark.read.parquet(out)
+    df = _one_attempt_per_epoch(spark.read.parquet(out))
     last = df.agg(F.max(EPOCH).alias("__last"))
     return df.join(last, df[EPOCH] == last["__last"], "inner").drop(EPOCH, "__last")
 
 
 def all_epochs(spark: SparkSession, out: str) -> DataFrame:
-    """Everything appended by every micro-batch."""
-    return spark.read.parquet(out).drop(EPOCH)
+    """Everything appended by every micro-batch, one attempt per batch."""
+    return _one_attempt_per_epoch(spark.read.parquet(out)).drop(EPOCH)

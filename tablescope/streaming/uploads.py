@@ -10,7 +10,7 @@ from tablescope.plans.uploads import OUTCOME_COLUMNS, outcomes
 from tablescope.session import new_output_path
 from tablescope.sources.uploads import tokenize_uploads
 from tablescope.streaming.readings import StreamPaths
-from tablescope.streaming.runner import EPOCH, all_epochs, latest_epoch, run_until_caught_up, stream_table, write_epoch
+from tablescope.streaming.runner import all_epochs, epoch_path, latest_epoch, run_until_caught_up, stream_table, write_epoch
 
 TABLE = "upload_files"
 
@@ -20,16 +20,17 @@ def running_upload_profiles(stream: DataFrame, paths: StreamPaths) -> None:
 
     Streaming deduplication keeps every file_id seen (no watermark: a
     redelivery days later is still recognised). Each micro-batch tokenizes
-    its new uploads into ``records/epoch=<id>`` and writes their outcomes to
-    ``outcomes/epoch=<id>``; a batch that runs again after a restart
-    replaces its own folders, so no outcome is lost or repeated.
+    its new uploads into a records folder of that batch and writes their
+    outcomes beside it; a batch that runs again after a restart writes a
+    second, identical attempt, and readers take one per batch, so no outcome
+    is lost or repeated.
     """
     spark = stream.sparkSession
     records_out, outcomes_out = paths.result("records"), paths.result("outcomes")
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        path = f"{records_out}/{EPOCH}={epoch}"
-        tokenize_uploads(batch).write.mode("overwrite").parquet(path)
+        path = epoch_path(records_out, epoch)
+        tokenize_uploads(batch).write.parquet(path)
         write_epoch(outcomes(spark.read.parquet(path)).select(*OUTCOME_COLUMNS), outcomes_out, epoch)
 
     run_until_caught_up(stream.dropDuplicates(["file_id"]), paths.checkpoint("uploads"), on_batch, "append")

@@ -88,3 +88,17 @@ def test_upload_estimates(spark, small):
     names = len({r["filename"] for r in table if r["filename"] is not None})
     assert abs(got["distinct_files"] - files) <= 0.02 * files
     assert abs(got["distinct_filenames"] - names) <= 0.02 * names
+
+
+def test_rerun_batch_is_read_once(spark):
+    from tablescope.streaming.runner import all_epochs, latest_epoch, write_epoch
+
+    out = tempfile.mkdtemp(prefix="stream-out-") + "/results"
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    write_epoch(first, out, 0)
+    write_epoch(first, out, 0)
+    second = spark.createDataFrame([(3, "c")], "k int, v string")
+    write_epoch(second, out, 1)
+    write_epoch(second, out, 1)
+    assert sorted(map(tuple, all_epochs(spark, out).collect())) == [(1, "a"), (2, "b"), (3, "c")]
+    assert sorted(map(tuple, latest_epoch(spark, out).collect())) == [(3, "c")]
