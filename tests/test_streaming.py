@@ -102,3 +102,32 @@ def test_rerun_batch_is_read_once(spark):
     write_epoch(second, out, 1)
     assert sorted(map(tuple, all_epochs(spark, out).collect())) == [(1, "a"), (2, "b"), (3, "c")]
     assert sorted(map(tuple, latest_epoch(spark, out).collect())) == [(3, "c")]
+
+
+def test_stream_profile_revises_a_label(spark):
+    from tablescope.operators.profile import profile
+
+    # Made-up lines: the first part makes "n" an int64 column, the second
+    # part brings a text cell that turns it into object.
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    first = [("f1", "7", "1.5"), ("f1", "007", "1.50"), ("f2", "8", None)]
+    second = [("f2", "x", "2.5"), ("f2", "7", "1.5")]
+    schema = "source_file string, n string, fee string"
+    names = ["source_file", "n", "fee"]
+
+    def write(rows, name):
+        import pyarrow as pa
+
+        pq.write_table(pa.table({n: [r[i] for r in rows] for i, n in enumerate(names)}), f"{folder}/{name}")
+
+    write(first, "lines.parquet")
+    paths = StreamPaths(tempfile.mkdtemp(prefix="stream-out-"))
+    export_stream.running_export_profile(stream_table(spark, folder, "lines"), paths)
+    early = export_stream.export_profile_result(spark, paths, names).first()
+    assert early["data_types"]["n"] == "int64" and early["duplicates"] == 1
+    write(second, "lines_001.parquet")
+    export_stream.running_export_profile(stream_table(spark, folder, "lines"), paths)
+    late = export_stream.export_profile_result(spark, paths, names).first().asDict()
+    everything = spark.createDataFrame(first + second, schema)
+    assert late == profile(everything, "all").first().asDict()
+    assert late["data_types"]["n"] == "object" and late["duplicates"] == 0
