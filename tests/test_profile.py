@@ -168,3 +168,15 @@ def test_survey_profiles_match_brute_force(spark, request, which):
         have = got[code]
         have.pop("form_code")
         assert have == expected, code
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_documents_profile_matches_rows(spark, request, which):
+    from tablescope.plans.shared_tables import document_column_memory, profile_documents
+
+    folder = request.getfixturevalue(which)
+    rows = [tuple(r.values()) for r in pq.read_table(f"{folder}/documents.parquet").to_pylist()]
+    p = profile_documents(spark, folder).first()
+    assert (p["rows"], p["duplicates"]) == (len(rows), bf.duplicate_count(rows))
+    total = sum(r["bytes"] for r in document_column_memory(spark, folder).collect())
+    assert p["memory_usage_kb"] == bf.kilobytes(total)
