@@ -128,7 +128,9 @@ READINGS_MISSING_COUNTS_BY_DEVICE_SQL = missing_counts_sql(TABLE, READINGS_COLUM
 
 READINGS_SHAPE_SQL = f"SELECT CAST(count(*) AS BIGINT) AS rows, CAST({len(READINGS_COLUMNS)} AS BIGINT) AS columns FROM {TABLE}"
 
-_EQUALITY_FORM = """reading_id, device_id, taken_at, ingested_at,
+# Every telemetry column in its equality form: NaN as null and -0.0 as 0.0,
+# inside the location struct too.
+EQUALITY_FORM_SQL = """reading_id, device_id, taken_at, ingested_at,
   CASE WHEN isnan(temperature) THEN NULL ELSE temperature + 0.0 END AS temperature,
   CASE WHEN isnan(humidity) THEN NULL ELSE humidity + 0.0 END AS humidity,
   battery_pct, door_open, pulse_count, firmware, tags,
@@ -138,7 +140,7 @@ _EQUALITY_FORM = """reading_id, device_id, taken_at, ingested_at,
   reading_date"""
 
 READINGS_DUPLICATE_COUNT_SQL = (
-    f"WITH groups AS (SELECT *, count(*) AS n FROM (SELECT {_EQUALITY_FORM} FROM {TABLE}) GROUP BY ALL) "
+    f"WITH groups AS (SELECT *, count(*) AS n FROM (SELECT {EQUALITY_FORM_SQL} FROM {TABLE}) GROUP BY ALL) "
     "SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS duplicates FROM groups"
 )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablescope.functions.missing import is_missing_typed
 from tablescope.functions.naming import col
 from tablescope.operators.duplicates import equality_keys
+from tablescope.plans.readings import EQUALITY_FORM_SQL
 from tablescope.session import new_output_path
 from tablescope.streaming.runner import latest_epoch, run_until_caught_up, stream_table, write_epoch
 
@@ -126,3 +127,14 @@ def stream_hourly_shape_readings(spark: SparkSession, folder: str) -> DataFrame:
     paths = StreamPaths(new_output_path(spark, "stream_hourly_shape"))
     running_hourly_shape(stream_table(spark, folder, TABLE), paths)
     return hourly_shape_result(spark, paths)
+
+
+# Reference SQL for the final hourly result, keyed by the hour's start in
+# seconds since the epoch (UTC), so that no time zone enters the comparison.
+HOURLY_SHAPE_SQL = f"""WITH t AS (SELECT to_timestamp(floor(epoch(taken_at) / 3600) * 3600) AS h, * FROM {TABLE}),
+groups AS (SELECT *, count(*) AS n FROM (SELECT h, {EQUALITY_FORM_SQL} FROM t) GROUP BY ALL),
+shape AS (SELECT h, sum(n) AS rows, sum(n - 1) AS duplicates FROM groups GROUP BY h),
+missing AS (SELECT h, count(*) FILTER (WHERE temperature IS NULL OR isnan(temperature)) AS m FROM t GROUP BY h)
+SELECT CAST(epoch(shape.h) AS BIGINT) AS hour_start_seconds, CAST(rows AS BIGINT) AS rows,
+  CAST(duplicates AS BIGINT) AS duplicates, CAST(m AS BIGINT) AS missing_temperature
+FROM shape JOIN missing ON shape.h = missing.h"""

@@ -131,3 +131,15 @@ def test_stream_profile_revises_a_label(spark):
     everything = spark.createDataFrame(first + second, schema)
     assert late == profile(everything, "all").first().asDict()
     assert late["data_types"]["n"] == "object" and late["duplicates"] == 0
+
+
+def test_hourly_shape_matches_sql(spark, medium):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW readings AS SELECT * FROM read_parquet('{medium}/readings.parquet')")
+    want = sorted(con.execute(readings_stream.HOURLY_SHAPE_SQL).fetchall())
+    got = readings_stream.stream_hourly_shape_readings(spark, medium).selectExpr(
+        "CAST(unix_seconds(window_start) AS BIGINT)", "rows", "duplicates", "missing_temperature"
+    )
+    assert sorted(map(tuple, got.collect())) == want
