@@ -180,3 +180,28 @@ def test_documents_profile_matches_rows(spark, request, which):
     assert (p["rows"], p["duplicates"]) == (len(rows), bf.duplicate_count(rows))
     total = sum(r["bytes"] for r in document_column_memory(spark, folder).collect())
     assert p["memory_usage_kb"] == bf.kilobytes(total)
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_readings_by_day_matches_sql(spark, request, which):
+    import duckdb
+
+    from tablescope.plans.sqltext import missing_counts_sql
+
+    folder = request.getfixturevalue(which)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW readings AS SELECT * FROM read_parquet('{folder}/readings.parquet')")
+    grouped = (
+        f"WITH g AS (SELECT *, count(*) AS n FROM (SELECT {readings.EQUALITY_FORM_SQL} FROM readings) GROUP BY ALL) "
+        "SELECT reading_date, sum(n)::BIGINT, sum(n - 1)::BIGINT FROM g GROUP BY reading_date"
+    )
+    missing = {}
+    for r in con.execute(missing_counts_sql("readings", readings.READINGS_COLUMNS, "reading_date")).fetchall():
+        if r[3] > 0:
+            missing.setdefault(r[0], {})[r[2]] = r[3]
+    want = {r[0]: (r[1], r[2], missing.get(r[0], {})) for r in con.execute(grouped).fetchall()}
+    got = {
+        r["reading_date"]: (r["rows"], r["duplicates"], dict(r["missing_values"]))
+        for r in readings.profile_readings_by_day(spark, folder).collect()
+    }
+    assert got == want
