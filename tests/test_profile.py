@@ -205,3 +205,17 @@ def test_readings_by_day_matches_sql(spark, request, which):
         for r in readings.profile_readings_by_day(spark, folder).collect()
     }
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_type_conflicts_match_rules(spark, request, which):
+    folder = request.getfixturevalue(which)
+    names, rows = _export_rows(folder)
+    files = sorted({r[0] for r in rows})
+    expected = {}
+    for i, name in enumerate(names[1:], start=1):
+        labels = {bf.label_of([r[i] for r in rows if r[0] == f]) for f in files}
+        if len(labels) > 1:
+            expected[name] = (sorted(labels), len(files), bf.label_of([r[i] for r in rows]))
+    got = {r["column_name"]: (r["labels"], r["files"], r["table_label"]) for r in export.export_type_conflicts(spark, folder).collect()}
+    assert got == expected

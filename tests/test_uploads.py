@@ -201,3 +201,24 @@ def test_successive_uploads_cross_buckets(spark):
     df = spark.createDataFrame(rows, "filename string, file_id long, received_at timestamp")
     got = sorted(tuple(r) for r in successive_uploads(df).collect())
     assert got == [("a", 2, 1), ("a", 3, 2), ("a", 4, 3), ("a", 6, 4)]
+
+
+def test_latest_and_daily_follow_outcomes(spark, odd):
+    rows = U.outcomes(U.upload_records(spark, odd)).collect()
+    newest = {}
+    for r in rows:
+        if r["filename"]:
+            key = (r["received_at"], r["file_id"])
+            if r["filename"] not in newest or key > newest[r["filename"]][0]:
+                newest[r["filename"]] = (key, r)
+    got = {r["filename"]: r for r in U.latest_profile_by_filename(spark, odd).collect()}
+    assert sorted(got) == sorted(newest)
+    for name, (_, r) in newest.items():
+        assert (got[name]["file_id"], got[name]["success"], got[name]["rows"]) == (r["file_id"], r["success"], r["rows"])
+    per_day = {}
+    for r in rows:
+        day = r["received_at"].replace(tzinfo=dt.timezone.utc).date() if r["received_at"].tzinfo is None else r["received_at"].date()
+        u, s, f, t = per_day.get(day, (0, 0, 0, 0))
+        per_day[day] = (u + 1, s + r["success"], f + (not r["success"]), t + (r["rows"] if r["success"] else 0))
+    daily = {r["day"]: (r["uploads"], r["succeeded"], r["failed"], r["total_rows"]) for r in U.upload_outcomes_daily(spark, odd).collect()}
+    assert daily == per_day
