@@ -219,3 +219,18 @@ def test_type_conflicts_match_rules(spark, request, which):
             expected[name] = (sorted(labels), len(files), bf.label_of([r[i] for r in rows]))
     got = {r["column_name"]: (r["labels"], r["files"], r["table_label"]) for r in export.export_type_conflicts(spark, folder).collect()}
     assert got == expected
+
+
+def test_catalog_rows_equal_table_profiles(spark, small):
+    from tablescope.plans.catalog import catalog_profiles
+
+    got = {r["table_name"]: as_dict(r) for r in catalog_profiles(spark, small).collect()}
+    singles = {
+        "export_rows": export.profile_export(spark, small),
+        "readings": readings.profile_readings(spark, small),
+        "wide_survey": survey.profile_survey(spark, small),
+    }
+    for name, df in singles.items():
+        row = got[name]
+        row.pop("table_name")
+        assert row == as_dict(df.first()), name
