@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm import decontamination, language_id, piece_tokenizer, token_counts, token_files, toxicity
+from tablescope.llm import decontamination, language_id, ngram_join, piece_tokenizer, token_counts, token_files, toxicity
 from tablescope.llm.text_jobs import training_part
 from tablescope.session import new_output_path
 from tablescope.sources.tables import read_table
@@ -64,3 +64,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     found = language_id.identify_language(docs.select("doc_id", "text"), language_id.train_language_model(docs), keep=["doc_id"])
     return found.select("doc_id", (~training_part()).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shingles and the group of near copies it belongs to."""
+    return ngram_join.near_duplicate_components(read_table(spark, folder, "documents"))
