@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm import decontamination, language_id, ngram_join, piece_tokenizer, token_counts, token_files, toxicity
+from tablescope.llm import decontamination, language_id, ngram_join, piece_tokenizer, repeated_passages, token_counts, token_files, toxicity
 from tablescope.llm.text_jobs import training_part
 from tablescope.session import new_output_path
 from tablescope.sources.tables import read_table
@@ -69,3 +69,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shingles and the group of near copies it belongs to."""
     return ngram_join.near_duplicate_components(read_table(spark, folder, "documents"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is repeated text, and a digest of the rest."""
+    cut = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("text")).alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"))
