@@ -4,11 +4,11 @@ Every string of ``LENGTH`` bytes that also starts anywhere else is found, by
 prefix-free parsing. Triggers, short strings whose rolling hash is divisible
 by ``TRIGGER_ONE_IN``, cut the texts into phrases; they depend on the bytes
 alone, so repeated text is cut alike wherever it stands. The strings that start
-in one phrase share the trigger which ends it and the bytes after it (its
-core). In the suffix order of the corpus equal strings are neighbours, and that
-order is made up of the order of phrase ends and the order of what follows
-them. Only which neighbours are equal matters here, so hashes stand in for
-ranks, and grouping for sorting:
+in one phrase all cover the bytes around the trigger which ends it (its core).
+In the suffix order of the corpus equal strings are neighbours, and that order
+is made up of the order of phrase ends and the order of what follows them.
+Only which neighbours are equal matters here, so hashes stand in for ranks,
+and grouping for sorting:
 
 * a core that occurs once rules out all strings of its phrase;
 * if all phrases with a core, and what follows them, are equal, all of their
@@ -26,88 +26,117 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.llm.text_jobs import add_text_columns, saved
+from tablescope.llm.text_jobs import saved
 from tablescope.llm.word_hashing import PrefixHash, text_bytes, text_chunks
 
 LENGTH = 400
 TRIGGER_BYTES = 16
-TRIGGER_ONE_IN = 48
-#: A string whose next trigger starts later than this is a phrase of its own.
-FARTHEST_TRIGGER = 300
+#: Triggers are rare; text that has none for long is cut by more frequent ones.
+TRIGGER_ONE_IN = (128, 32, 8)
+#: Strings that start in one phrase at most so far apart are handled together.
+STEP = 150
+#: Bytes of text parsed at once.
+PARSED_BYTES = 1 << 20
+#: Documents are told apart by at most so many hash values in the filter before a join.
+FILTER_VALUES = 1 << 20
 
 
 def parse(data: np.ndarray, offsets: np.ndarray, hasher: PrefixHash) -> tuple[np.ndarray, ...]:
     """The phrases of the texts in ``data`` as ranges of string starts: text,
     first and last start, hash of the core, and hash of the whole stretch that
-    the strings cover. Texts shorter than ``LENGTH`` have none."""
+    the strings cover. Long phrases are cut at multiples of ``STEP`` before
+    their trigger. Texts shorter than ``LENGTH`` have no phrase, and a string
+    without any trigger is one of its own."""
     hasher.load(data)
-    rolling = hasher.windows(TRIGGER_BYTES)
-    triggers = np.flatnonzero(rolling % np.uint64(TRIGGER_ONE_IN) == 0)
     starts = np.flatnonzero(np.arange(len(data)) + LENGTH <= np.repeat(offsets[1:], np.diff(offsets)))
-    following = np.searchsorted(triggers, starts)
-    trigger = np.append(triggers, 2**62)[following]
-    near = trigger - starts <= FARTHEST_TRIGGER
-    # A phrase begins with a new trigger, a new text, or on either side of a string without a near trigger.
+    rolling = hasher.windows(TRIGGER_BYTES)
+    trigger = np.full(len(starts), -1)
+    for one_in in reversed(TRIGGER_ONE_IN):
+        at = np.append(np.flatnonzero(rolling % np.uint64(one_in) == 0), 2**62)
+        following = at[np.searchsorted(at, starts)]
+        trigger = np.where(following - starts <= LENGTH - TRIGGER_BYTES, following, trigger)
+    found = trigger >= 0
+    step = np.where(found, (trigger - starts) // STEP, 0)
     new = np.ones(len(starts), bool)
-    new[1:] = (trigger[1:] != trigger[:-1]) | (starts[1:] != starts[:-1] + 1) | ~near[1:] | ~near[:-1]
+    new[1:] = (trigger[1:] != trigger[:-1]) | (step[1:] != step[:-1]) | (starts[1:] != starts[:-1] + 1) | ~found[1:]
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(starts)) - 1
-    a, b, t, near = starts[first], starts[last], trigger[first], near[first]
+    a, b, found = starts[first], starts[last], found[first]
     stretch = hasher.of(a, b + LENGTH)
-    core = np.where(near, hasher.of(np.where(near, t, a), np.where(near, t + LENGTH - FARTHEST_TRIGGER, a)), stretch)
+    shared = np.where(found, trigger[first] - STEP * step[first], a)  # the last place where a string of the phrase can start
+    core = np.where(found, hasher.of(shared, np.where(found, shared + LENGTH - STEP + 1, a)), stretch)
     text = np.searchsorted(offsets, a, "right") - 1
     return text, a - offsets[text], b - offsets[text], core, stretch
 
 
 def phrases(docs: DataFrame) -> DataFrame:
-    """The phrases of all documents: doc_id, first, last, core, stretch."""
+    """The phrases of all documents: doc_id, span (first start * 2**32 + last
+    start), core, and 32 bits of the hash of the stretch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = PrefixHash()
         for batch in batches:
-            for start, texts in text_chunks(batch.column(1)):
+            for start, texts in text_chunks(batch.column(1), PARSED_BYTES):
                 text, a, b, core, stretch = parse(*text_bytes(texts), hasher)
                 ids = batch.column(0).take(pa.array(text + start))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(core.view(np.int64)), pa.array(stretch.view(np.int64))], ["doc_id", "first", "last", "core", "stretch"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(a << 32 | b), pa.array(core.view(np.int64)), pa.array(stretch.astype(np.uint32).view(np.int32))], ["doc_id", "span", "core", "stretch"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, span bigint, core bigint, stretch int")
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, first int, last int, core bigint, stretch bigint")
+
+def _split(docs: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` in two parts: all documents whose doc_id is in ``rows``, with few
+    others, and the rest. Only the first part needs a join with ``rows``, so
+    fewer texts are shuffled. Ids are told apart by a broadcast of at most
+    ``FILTER_VALUES`` hash values."""
+    value = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_VALUES))
+    values = F.broadcast(rows.select(value.alias("_value")).distinct())
+    valued = docs.withColumn("_value", value)
+    return valued.join(values, "_value", "left_semi").drop("_value"), valued.join(values, "_value", "left_anti").drop("_value")
 
 
 def _string_hashes(rows: DataFrame) -> DataFrame:
-    """doc_id, at and hash of each string that starts in the ``ranges`` of ``rows``."""
+    """doc_id, at and hash of each string that starts in the ``spans`` of ``rows``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = PrefixHash()
         for batch in batches:
-            for start, texts in text_chunks(batch.column(1)):
+            for start, texts in text_chunks(batch.column(1), PARSED_BYTES):
                 data, offsets = text_bytes(texts)
                 hasher.load(data)
-                ranges = batch.column(2).slice(start, len(texts))
-                pairs = ranges.flatten()
-                text = np.repeat(np.arange(len(texts)), ranges.value_lengths().to_numpy())
-                a, b = (pairs.field(i).to_numpy().astype(np.int64) for i in (0, 1))
+                spans = batch.column(2).slice(start, len(texts))
+                text = np.repeat(np.arange(len(texts)), spans.value_lengths().to_numpy())
+                a, b = np.divmod(spans.flatten().to_numpy(), 2**32)
                 counts = b - a + 1
                 at = np.repeat(a - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
                 text = np.repeat(text, counts)
                 hashes = hasher.of(offsets[text] + at, offsets[text] + at + LENGTH)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text + start)), pa.array(at, pa.int32()), pa.array(hashes.view(np.int64))], ["doc_id", "at", "hash"])
 
-    return rows.select("doc_id", "text", "ranges").mapInArrow(run, "doc_id bigint, at int, hash bigint")
+    return rows.select("doc_id", "text", "spans").mapInArrow(run, "doc_id bigint, at int, hash bigint")
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame) -> DataFrame:
     """For each document (unique doc_id) with repeated strings: doc_id and
-    ``ranges``, an array of (first, last) byte positions where they start."""
+    ``spans``, where they start: an array of first * 2**32 + last position."""
     found = phrases(docs)
     cores = found.groupBy("core").agg(F.count("*").alias("n"), F.min("stretch").alias("lo"), F.max("stretch").alias("hi")).where("n > 1")
-    shared = found.select("core", "doc_id", "first", "last").join(cores.select("core", (F.col("lo") == F.col("hi")).alias("whole")), "core")
-    shared = saved(shared.select("doc_id", F.struct("first", "last").alias("range"), "whole"), "shared-phrases")
-
-    mixed = shared.where("not whole").groupBy("doc_id").agg(F.collect_list("range").alias("ranges"))  # at most a text's length
-    strings = saved(_string_hashes(docs.select("doc_id", "text").join(mixed, "doc_id")), "strings")
+    equal = F.col("lo") == F.col("hi")
+    shared = found.join(cores.select("core", equal.alias("whole")), "core")
+    alone = lambda c: F.when(~F.col("whole"), F.col(c)).alias(c)
+    shared = saved(shared.select("doc_id", "span", "whole", alone("core"), alone("stretch")), "shared-phrases")
+
+    # Among phrases that differ, equal ones are repeated as a whole; one of each kind stands for them.
+    mixed = shared.where("not whole")
+    kinds = saved(mixed.groupBy("core", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "span")).alias("one")), "phrase-kinds")
+    equal_ones = mixed.join(kinds.where("n > 1"), ["core", "stretch"], "left_semi")
+    compared = kinds.select("one.*").groupBy("doc_id").agg(F.collect_list("span").alias("spans"))  # a text's own phrases
+    texts = saved(_split(docs.select("doc_id", "text"), kinds.select("one.doc_id"))[0].join(compared, "doc_id"), "compared-texts")
+    strings = _string_hashes(texts)
     again = strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    single = strings.join(again, "hash").select("doc_id", F.struct(F.col("at").alias("first"), F.col("at").alias("last")).alias("range"))
-    return shared.where("whole").select("doc_id", "range").union(single).groupBy("doc_id").agg(F.collect_list("range").alias("ranges"))
+    single = strings.join(again, "hash").select("doc_id", (F.col("at").cast("bigint") * (2**32 + 1)).alias("span"))
+    every = shared.where("whole").select("doc_id", "span").union(equal_ones.select("doc_id", "span")).union(single)
+    return every.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
 
 def remove_repeated_passages(docs: DataFrame, as_text: bool = False) -> DataFrame:
@@ -123,16 +152,19 @@ def remove_repeated_passages(docs: DataFrame, as_text: bool = False) -> DataFram
     new = {"text", "n_bytes", "spans"}
     kept = [c for c in docs.columns if c.lower() not in new]
     types = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
-    ranges = repeated_ranges(docs)
-    rows = docs.join(ranges.withColumnRenamed("ranges", "_ranges"), "doc_id", "left").select("text", "_ranges", *[F.col(f"`{c}`") for c in kept])
+    spans = saved(repeated_spans(docs).withColumnRenamed("spans", "_spans"), "repeated-spans")
+    rest = [F.col(f"`{c}`") for c in kept]
+    touched, untouched = _split(docs, spans)
+    none = F.lit(None).cast("array<bigint>").alias("_spans")
+    rows = touched.join(spans, "doc_id", "left").select("text", "_spans", *rest).union(untouched.select("text", none, *rest))
     names = ["text", "n_bytes", "spans", *kept]
 
     def cut(text: str | None, pairs: list | None) -> tuple[bytes, int, list]:
         data = (text or "").encode()
         if not pairs:
             return data, len(data), []
-        a, b = np.array(sorted((p["first"], p["last"] + LENGTH) for p in pairs), np.int64).T
-        reach = np.maximum.accumulate(b)
+        a, b = np.divmod(np.sort(np.array(pairs, np.int64)), 2**32)
+        reach = np.maximum.accumulate(b + LENGTH)
         opens = np.append(True, a[1:] > reach[:-1])
         spans = np.stack([a[opens], reach[np.append(np.flatnonzero(opens)[1:] - 1, len(a) - 1)]], axis=1).tolist()
         left = [data[i:j].decode("utf-8", "ignore").encode() if as_text else data[i:j] for i, j in zip([0, *[s[1] for s in spans]], [*[s[0] for s in spans], len(data)])]
