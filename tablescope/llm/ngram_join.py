@@ -129,6 +129,19 @@ def _most_different(n: Column, m: Column) -> Column:
     return (n + m) * (100 - PERCENT) / (100 + PERCENT)
 
 
+def _likely(p: Column, q: Column, n: Column, m: Column) -> Column:
+    """Whether sets of n and m shingles with these parities can be linked.
+
+    A bucket of unlike parity holds a shingle that only one set has, so there
+    are at least as many of those as unlike buckets. Of tables of two lengths
+    the longer one folds to the shorter.
+    """
+    shorter = F.least(F.size(p), F.size(q))
+    fold = lambda x: F.when(F.size(x) == shorter, x).otherwise(F.zip_with(F.slice(x, 1, shorter), F.slice(x, shorter + 1, shorter), lambda a, b: a.bitwiseXOR(b)))
+    unlike = F.aggregate(F.zip_with(fold(p), fold(q), lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda s, x: s + x)
+    return unlike <= _most_different(n, m)
+
+
 def _fits(own: str, other: str) -> Column:
     """Whether two sets that first meet at these places of the order can be linked."""
     n, m, i, j = (F.col(f"{x}.{c}") for c in ("n", "at") for x in (own, other))
@@ -142,12 +155,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, parts: DataFrame) -> DataFra
     sides = pairs.join(narrow.select(F.col("doc_id").alias("a"), F.col("n").alias("n"), F.col("parity").alias("p")), "a").join(
         narrow.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("parity").alias("q")), "b"
     )
-    # Buckets of unlike parity hold a shingle of one set only. A table twice as long folds to the shorter one.
-    xor = lambda x, y: x.bitwiseXOR(y)
-    shorter = F.least(F.size("p"), F.size("q"))
-    fold = lambda x: F.when(F.size(x) == shorter, F.col(x)).otherwise(F.zip_with(F.slice(x, 1, shorter), F.slice(x, shorter + 1, shorter), xor))
-    unlike = F.aggregate(F.zip_with(fold("p"), fold("q"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    likely = saved(sides.where(unlike <= _most_different(F.col("n"), F.col("m"))).select("a", "b", "n", "m"), "likely-pairs")
+    likely = saved(sides.where(_likely(F.col("p"), F.col("q"), F.col("n"), F.col("m"))).select("a", "b", "n", "m"), "likely-pairs")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,9 +202,12 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     open_ = met.where("size > 2").select("shingle", "own").join(labels, F.col("own.doc_id") == F.col("id"), "left")
     open_ = open_.select("shingle", "own", F.coalesce("component", "own.doc_id").alias("component"))
     apart = open_.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("shingle")
-    open_ = saved(open_.join(apart, "shingle", "left_semi"), "open-postings")
+    parity = classes.select(F.col("doc_id").alias("id"), "parity")
+    open_ = saved(open_.join(apart, "shingle", "left_semi").join(parity, F.col("own.doc_id") == F.col("id")).drop("id"), "open-postings")
     one, other = open_.alias("x"), open_.alias("y")
-    rest = one.join(other, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.own.doc_id") < F.col("y.own.doc_id")) & (F.col("x.component") != F.col("y.component")) & _fits("x.own", "y.own"))
+    apart = (F.col("x.own.doc_id") < F.col("y.own.doc_id")) & (F.col("x.component") != F.col("y.component"))
+    possible = _fits("x.own", "y.own") & _likely(F.col("x.parity"), F.col("y.parity"), F.col("x.own.n"), F.col("y.own.n"))
+    rest = one.join(other, (F.col("x.shingle") == F.col("y.shingle")) & apart & possible)
     rest = rest.select(F.col("x.own.doc_id").alias("a"), F.col("y.own.doc_id").alias("b")).distinct()
     rest = rest.join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     components = connected_components(links.union(_verified(rest, classes, parts)))

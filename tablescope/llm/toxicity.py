@@ -23,7 +23,7 @@ from tablescope.llm.word_hashing import WordHasher, mix, text_chunks
 FEATURE_BITS = 20
 #: Labelled documents to learn from; those with the smallest hash of their id are taken.
 TRAINING_DOCUMENTS = 20_000
-EPOCHS = 8
+EPOCHS = 4
 ALPHA, BETA, L1 = 2.0, 1.0, 6.0
 
 #: Features by the distances of their further words from the first.

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 #: Bytes of text hashed at once; the arrays over them take about 50 times as much memory.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _WORD_STEP = np.uint64(0xD1342543DE82EF95)
