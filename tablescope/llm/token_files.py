@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablescope.llm.text_jobs import add_text_columns, fit_in_task
+from tablescope.llm.text_jobs import add_text_columns, fit_in_task, saved
 from tablescope.llm.word_hashing import text_chunks
 from tablescope.llm.word_memory import WordMemory
 
@@ -30,6 +30,8 @@ DICTIONARY_DOCUMENTS = 2_000
 _COMPRESSION_LEVEL = 3
 
 _PUNCTUATION = ".,;:!?"
+#: Words without their punctuation that a task remembers.
+_STEMS = 1_000_000
 
 
 def word_encoder(tokenizer_json: str, end_id: int):
@@ -62,16 +64,30 @@ def word_encoder(tokenizer_json: str, end_id: int):
             found += [flat[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(some) else encode_each(some)
         return found
 
+    stems: dict[str, bytes] = {}
+
     def learn(words: list[str]) -> list[bytes]:
-        stems = [word.rstrip(_PUNCTUATION) for word in words]
-        # A capital whose lower case is a letter and a mark is left to the library with all of its word.
-        plain = [s.isascii() and s.isalpha() or s.lower().isalpha() for s in stems]
-        parts = {s.lower() if s.isascii() else s for s, p in zip(stems, plain) if p}
-        known = dict(zip(parts, encode_letters(list(parts))))
-        tails = {w[len(s) :] for w, s, p in zip(words, stems, plain) if p}
-        after = dict(zip(tails, encode_each(list(tails))))
-        other = iter(encode_each([w for w, p in zip(words, plain) if not p]))
-        return [known[s.lower() if s.isascii() else s] + after[w[len(s) :]] if p else next(other) for w, s, p in zip(words, stems, plain)]
+        if len(stems) > _STEMS:
+            stems.clear()
+        parted, other = [], []
+        for i, word in enumerate(words):
+            stem = word.rstrip(_PUNCTUATION)
+            low = stem.lower()
+            # A capital whose lower case is a letter and a mark is left to the library with all of its word.
+            if low.isalpha():
+                parted.append((i, low if low.isascii() and stem.isascii() else stem, word[len(stem) :]))
+            else:
+                other.append(i)
+        new = list({stem for _, stem, _ in parted} - stems.keys())
+        stems.update(zip(new, encode_letters(new)))
+        tails = list({tail for *_, tail in parted})
+        after = dict(zip(tails, encode_each(tails)))
+        found = [b""] * len(words)
+        for i, stem, tail in parted:
+            found[i] = stems[stem] + after[tail]
+        for i, ids in zip(other, encode_each([words[i] for i in other])):
+            found[i] = ids
+        return found
 
     memory = WordMemory(b" \t\n\v\f\r", learn)
     end = np.array([end_id], kind).tobytes()
@@ -150,7 +166,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
             pa.schema([("part", pa.int32()), ("begin", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("data", pa.binary()), ("id_type", pa.string()), ("dictionary", pa.string())]),
         )
 
-    encoded = add_text_columns(docs, start, {"n_tokens": "bigint", "data": "binary"}, keep=["doc_id"])
+    # Written first, as dealing rows out by range reads them twice.
+    encoded = saved(add_text_columns(docs, start, {"n_tokens": "bigint", "data": "binary"}, keep=["doc_id"]), "encoded")
     ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "data")
     blocks = ordered.select(F.spark_partition_id().alias("part"), F.col("doc_id").cast("bigint"), "n_tokens", "data").mapInArrow(
         pack, "part int, begin bigint, doc_ids array<bigint>, n_tokens array<bigint>, ends array<bigint>, data binary, id_type string, dictionary string"
