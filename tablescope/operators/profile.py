@@ -29,12 +29,6 @@ from tablescope.functions.sizing import (
 )
 from tablescope.operators.evidence import NUMERIC_LABELS, collect_facts, column_specs, static_kind, typed_label
 from tablescope.operators.grouped import canonical_text
-from tablescope.operators.inference import SPARK_TYPES, typed_column
-
-# Up to this many text columns, each is compared by its own typed key, which
-# whole-stage code generation compiles; wider tables compare one array of
-# typed text built by a single lambda, which keeps the generated code small.
-WIDE_TEXT_COLUMNS = 64
 
 PROFILE_COLUMNS = (
     "rows",
@@ -64,17 +58,11 @@ def profile(df: DataFrame, text_columns: Iterable[str] | str | None = None) -> D
     facts = {r["position"]: r for r in collect_facts(df, text)} if text else {}
 
     keys, fixed_bytes, bool_parts = [], [], {}
-    wide = len(text) > WIDE_TEXT_COLUMNS
-    if wide:
+    if text:  # one array of typed text, so that the generated code has one size for any number of columns
         labels = string_array([facts[s.position]["dtype"] for s in text])
         types = string_array([facts[s.position]["spark_type"] for s in text])
         cells = F.array(*[col(s.name) for s in text])
         keys.append(F.transform(cells, lambda v, i: canonical_text(v, labels[i], types[i])).alias("__t"))
-    else:
-        for s in text:
-            stype = facts[s.position]["spark_type"]
-            value = typed_column(col(s.name), stype)
-            keys.append(equality_form(value, SPARK_TYPES[stype]).alias(f"__k{s.position}"))
     for s in typed:
         value = col(s.name)
         if isinstance(s.dtype, T.NumericType):
@@ -87,7 +75,7 @@ def profile(df: DataFrame, text_columns: Iterable[str] | str | None = None) -> D
         keys.append(equality_form(value, s.dtype).alias(f"__k{s.position}"))
 
     row_bytes = sum((b.cast("long") for b in fixed_bytes), F.lit(0).cast("long"))
-    names = (["__t"] if wide else [f"__k{s.position}" for s in text]) + [f"__k{s.position}" for s in typed]
+    names = (["__t"] if text else []) + [f"__k{s.position}" for s in typed]
     distinct_rows = (
         df.select(*keys, row_bytes.alias("__b"), *[b.alias(f"__o{i}") for i, b in bool_parts.items()])
         .groupBy(*names)

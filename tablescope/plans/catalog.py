@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +29,18 @@ CATALOG_SCHEMA = (
 
 
 def catalog_profiles(spark: SparkSession, folder: str, tables: dict[str, Callable] | None = None) -> DataFrame:
-    """One profile row per table; a table that cannot be read gives null profile columns."""
+    """One profile row per table; a table that cannot be read gives null profile
+    columns. Each profile is written on its own, so bad data in one table, which
+    may show only while it is read, leaves the others whole."""
+    path = new_output_path(spark, "catalog_profiles")
     parts = []
     for name, text_columns in (tables or CATALOG_TEXT_COLUMNS).items():
         try:
             df = read_table(spark, folder, name)
             part = profile(df, text_columns(df)).select(F.lit(name).alias("table_name"), *PROFILE_COLUMNS)
-        except AnalysisException:
+            part.write.parquet(f"{path}/{name}")
+            part = spark.read.parquet(f"{path}/{name}")
+        except (PySparkException, Py4JJavaError):
             part = spark.createDataFrame([(name,) + (None,) * len(PROFILE_COLUMNS)], CATALOG_SCHEMA)
         parts.append(part)
     out = parts[0]
@@ -44,7 +50,5 @@ def catalog_profiles(spark: SparkSession, folder: str, tables: dict[str, Callabl
 
 
 def profile_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the catalog's profiles to a table and reads it back."""
-    path = new_output_path(spark, "catalog_profiles")
-    catalog_profiles(spark, folder).write.parquet(path)
-    return spark.read.parquet(path)
+    """Profiles of the catalog's tables."""
+    return catalog_profiles(spark, folder)

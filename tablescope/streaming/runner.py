@@ -12,14 +12,16 @@ EPOCH = "epoch"
 ATTEMPT = "attempt"
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files ``<folder>/<name>.parquet`` (or ``<name>*.parquet`` parts)
-    as a stream; files arrive in name order."""
+#: Files that one micro-batch takes at most, so that a long backlog comes in parts.
+FILES_PER_BATCH = 1_000
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``, one file or a folder of them, or
+    parts named ``<name>*.parquet``, as a stream."""
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def epoch_path(out: str, epoch: int) -> str:
@@ -27,19 +29,28 @@ def epoch_path(out: str, epoch: int) -> str:
 
     A micro-batch that runs again after a restart writes a second attempt
     beside the first instead of replacing it; attempts of one batch hold the
-    same rows, and readers take one committed attempt per batch (a write
-    that never committed leaves no data files).
+    same rows, and readers take one committed attempt per batch.
     """
     return f"{out}/{EPOCH}={epoch}/{ATTEMPT}=a{uuid.uuid4().hex}"
 
 
 def write_epoch(batch: DataFrame, out: str, epoch: int) -> None:
-    """Writes one micro-batch result into a new attempt folder."""
-    batch.write.parquet(epoch_path(out, epoch))
+    """Writes one micro-batch result into a new attempt folder, and then a row
+    that says the attempt is complete."""
+    path = epoch_path(out, epoch)
+    batch.write.parquet(path)
+    done = batch.sparkSession.createDataFrame([(epoch, path.rpartition("=")[2])], f"{EPOCH} int, {ATTEMPT} string")
+    done.coalesce(1).write.mode("append").parquet(_committed(out))
+
+
+def _committed(out: str) -> str:
+    """Where the completed attempts at the results in ``out`` are listed."""
+    return f"{out.rstrip('/')}-committed"
 
 
-def _one_attempt_per_epoch(df: DataFrame) -> DataFrame:
-    chosen = df.groupBy(F.col(EPOCH).alias("__e")).agg(F.max(ATTEMPT).alias("__a"))
+def _one_attempt_per_epoch(spark: SparkSession, out: str) -> DataFrame:
+    df = spark.read.parquet(out)
+    chosen = spark.read.parquet(_committed(out)).groupBy(F.col(EPOCH).alias("__e")).agg(F.max(ATTEMPT).alias("__a"))
     kept = df.join(chosen, (F.col(EPOCH) == F.col("__e")) & (F.col(ATTEMPT) == F.col("__a")), "inner")
     return kept.drop("__e", "__a", ATTEMPT)
 
@@ -63,11 +74,11 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[
 def latest_epoch(spark: SparkSession, out: str) -> DataFrame:
     """The result written by the last micro-batch (for jobs that rewrite their
     whole result every batch)."""
-    df = _one_attempt_per_epoch(spark.read.parquet(out))
+    df = _one_attempt_per_epoch(spark, out)
     last = df.agg(F.max(EPOCH).alias("__last"))
     return df.join(last, df[EPOCH] == last["__last"], "inner").drop(EPOCH, "__last")
 
 
 def all_epochs(spark: SparkSession, out: str) -> DataFrame:
     """Everything appended by every micro-batch, one attempt per batch."""
-    return _one_attempt_per_epoch(spark.read.parquet(out)).drop(EPOCH)
+    return _one_attempt_per_epoch(spark, out).drop(EPOCH)

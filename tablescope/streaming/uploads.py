@@ -42,11 +42,12 @@ def upload_profiles_result(spark: SparkSession, paths: StreamPaths) -> DataFrame
 
 def running_upload_estimates(stream: DataFrame, paths: StreamPaths, lg_k: int = SKETCH_LG_K) -> None:
     """Updates the upload count and HyperLogLog estimates of distinct file ids
-    and filenames; the sketches are the only state."""
+    and filenames; the sketches are the only state. Names are counted by their
+    hash, as a sketch of text passes over empty names."""
     estimates = stream.agg(
         F.count(F.lit(1)).alias("uploads"),
         approx_distinct(F.col("file_id"), lg_k).alias("distinct_files"),
-        approx_distinct(F.col("filename"), lg_k).alias("distinct_filenames"),
+        approx_distinct(F.when(F.col("filename").isNotNull(), F.xxhash64("filename")), lg_k).alias("distinct_filenames"),
     )
     out = paths.result("estimates")
     run_until_caught_up(estimates, paths.checkpoint("estimates"), lambda df, e: write_epoch(df, out, e), "complete")

@@ -234,3 +234,12 @@ def test_catalog_rows_equal_table_profiles(spark, small):
         row = got[name]
         row.pop("table_name")
         assert row == as_dict(df.first()), name
+
+
+def test_catalog_survives_a_corrupt_table(spark, small, tmp_path):
+    from tablescope.plans.catalog import catalog_profiles
+
+    (tmp_path / "readings.parquet").write_bytes(b"PAR1 not a table")  # deliberately corrupt
+    spark.read.parquet(f"{small}/export_rows.parquet").write.parquet(str(tmp_path / "export_rows.parquet"))
+    got = {r["table_name"]: r["rows"] for r in catalog_profiles(spark, str(tmp_path)).collect()}
+    assert got["readings"] is None and got["wide_survey"] is None and got["export_rows"] > 0

@@ -143,3 +143,21 @@ def test_hourly_shape_matches_sql(spark, medium):
         "CAST(unix_seconds(window_start) AS BIGINT)", "rows", "duplicates", "missing_temperature"
     )
     assert sorted(map(tuple, got.collect())) == want
+
+
+def test_a_half_written_attempt_is_passed_over(spark, tmp_path):
+    from tablescope.streaming.runner import all_epochs, epoch_path, write_epoch
+
+    out = str(tmp_path / "results")
+    write_epoch(spark.range(3), out, 0)
+    for _ in range(5):  # attempts that wrote some rows and never completed
+        spark.range(1).write.parquet(epoch_path(out, 0))
+    assert all_epochs(spark, out).count() == 3
+
+
+def test_a_table_stored_as_a_folder_streams_whole(spark, small, tmp_path):
+    from tablescope.streaming.readings import stream_duplicate_count_readings
+
+    spark.read.parquet(f"{small}/readings.parquet").repartition(3).write.parquet(str(tmp_path / "readings.parquet"))
+    of_folder, of_file = (stream_duplicate_count_readings(spark, str(f)).collect() for f in (tmp_path, small))
+    assert of_folder == of_file
