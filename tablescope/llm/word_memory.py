@@ -22,7 +22,7 @@ class WordMemory:
     have an empty word between them. After ``most`` words the memory is emptied.
     """
 
-    def __init__(self, gaps: bytes, learn: Callable[[list[str]], list[bytes]], most: int = 1_000_000):
+    def __init__(self, gaps: bytes, learn: Callable[[list[str]], list[bytes]], most: int = 600_000):
         self.learn, self.most, self.hasher = learn, most, PrefixHash()
         self.is_gap = np.zeros(256, bool)
         self.is_gap[list(gaps)] = True
