@@ -10,7 +10,6 @@ type without text normalization, with byte fallback and an added first space.
 
 from __future__ import annotations
 
-import os
 import re
 from dataclasses import dataclass
 
@@ -23,6 +22,7 @@ from tablescope.llm.text_jobs import add_text_columns
 from tablescope.llm.word_memory import WordMemory
 
 SPACE = "▁"
+
 _NO_RANK = 2**62
 #: Bytes that are not valid UTF-8, one by one.
 _REPLACED = re.compile("[\udc80-\udcff]")
@@ -187,10 +187,6 @@ class PieceModel:
         return next((i for i, p in enumerate(self.pieces) if p == " ⁇ ".encode()), -1)
 
 
-def default_model() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-
-
 def encode_pieces(docs: DataFrame, model: PieceModel, into: str = "piece_ids", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with each whole text's ids, begin and end ids included, as
     little-endian 32-bit integers in a binary column. A null or empty text has
