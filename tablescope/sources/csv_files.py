@@ -1,104 +1,208 @@
-"""CSV files and folders read with Spark's CSV reader.
-
-The reader is set up to follow the same rules as the upload tokenizer:
-comma, header record, double-quote quoting with "" as the escape (Spark's
-default escape is a backslash, which misreads ""), newlines inside quotes
-kept (``multiLine``), no trimming, every column read as text. Header names
-are made unique by the same rule as for uploads.
+"""CSV files and folders of any size, read by path.
+
+A newline ends a record only outside quotes, which depends on every quote
+before it in the file. A file is still read in parts by many tasks: a line
+either leaves the reader inside or outside a quoted field, and which one is
+known for both ways the line could have started. These short facts are chained
+along the lines of each part, then along the parts of each file, and
+only then are lines joined into records. No file has to fit in one task.
+
+The rules are those of uploaded files: comma, header record, "" for a quote
+inside a quoted field, text after a closing quote joins the field, a quote
+elsewhere is literal, blank lines between records are skipped, CRLF ends a
+line like LF, nothing is trimmed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescope.functions.naming import unique_header_names
+from tablescope.session import new_output_path
 
-CORRUPT_RECORD = "_corrupt_record"
-_QUOTED_SPAN = r'"[^"]*+(?:""[^"]*+)*+"'
+# Possessive repeats never give a quote back, so a field that is still open at
+# the end of the text is told from a closed one.
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+_CLOSED_FIELD = rf'(?:"{_QUOTED}"[^,]*+|(?!")[^,]*+)'
+_ENDS_OPEN = rf'(?:{_CLOSED_FIELD},)*+"{_QUOTED}\z'
+_OPEN_FROM_OUTSIDE = rf"\A{_ENDS_OPEN}"
+_OPEN_FROM_INSIDE = rf'\A(?:{_QUOTED}\z|{_QUOTED}"[^,]*+,{_ENDS_OPEN})'
+_FIELD = rf',("{_QUOTED}"[^,]*+|"{_QUOTED}|(?!")[^,]*+)'
 
 
-def _reader(spark: SparkSession, multi_line: bool):
-    return (
-        spark.read.option("sep", ",")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("recursiveFileLookup", True)
-        .option("mode", "PERMISSIVE")
-    )
+def _text_files(spark: SparkSession, path: str | list[str], glob: str | None) -> DataFrame:
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.format("text").load(path)
 
 
-def read_header(spark: SparkSession, path: str, multi_line: bool = True) -> list[str]:
-    """The header names of the CSV files at ``path``, as written.
+def list_files(spark: SparkSession, path: str | list[str], glob: str | None = None) -> DataFrame:
+    """(filename) of the files at ``path``, empty ones included, which have no records.
 
-    One record comes to the driver: the first record of the first file.
+    The names come from the listing that Spark's driver makes to plan any read.
     """
-    first = _reader(spark, multi_line).option("header", False).csv(path).first()
-    if first is None:
-        raise ValueError(f"no header record in {path}")
-    return [v if v is not None else "" for v in first]
+    names = _text_files(spark, path, glob).inputFiles()
+    return spark.createDataFrame([(name,) for name in names], "filename string")
+
+
+def _lines(spark: SparkSession, path: str | list[str], glob: str | None) -> DataFrame:
+    """(filename, part, line_no, line, valid, filled, from_outside, from_inside): every
+    line, whether it is UTF-8 and holds more than blanks, and whether a quote is
+    open after it if none, or one, was open before it."""
+    lines = _text_files(spark, path, glob).select(
+        F.input_file_name().alias("filename"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        F.is_valid_utf8("value").alias("valid"),
+    )
+    quote = F.contains("line", F.lit('"'))
+    return lines.select(
+        "*",
+        (~F.rlike("line", F.lit(r"\A[ \t]*\z"))).alias("filled"),
+        (quote & F.rlike("line", F.lit(_OPEN_FROM_OUTSIDE))).alias("from_outside"),
+        (~quote | F.rlike("line", F.lit(_OPEN_FROM_INSIDE))).alias("from_inside"),
+    )
 
 
-def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Every data record of the CSV files at ``path`` as text columns with unique names.
+def _open_before(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Adds ``outside`` and ``inside``: whether a quote is open before each row, if
+    none, or one, was open before the first row of its group.
 
-    ``multi_line=True`` keeps newlines inside quotes but reads each file in
-    one task; pass False for large files known to have none.
+    A row after which the state is the same either way settles it; since then,
+    only rows that turn it over matter.
     """
-    raw = read_header(spark, path, multi_line)
-    names = unique_header_names(raw)
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
-    df = _reader(spark, multi_line).option("header", True).schema(schema).csv(path)
-    return df.toDF(*names)
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    turns = (F.col("from_outside") & ~F.col("from_inside")).cast("long")
+    settled = F.col("from_outside") == F.col("from_inside")
+    counted = df.withColumn("_turns", F.coalesce(F.sum(turns).over(before), F.lit(0)))
+    last = F.last(F.when(settled, F.struct("from_outside", "_turns")), ignorenulls=True).over(before)
+    odd = (F.col("_turns") - F.coalesce("_last._turns", F.lit(0))) % 2 == 1
+    start = F.col("_last.from_outside")
+    return (
+        counted.withColumn("_last", last)
+        .withColumn("outside", F.coalesce(start, F.lit(False)) != odd)
+        .withColumn("inside", F.coalesce(start, F.lit(True)) != odd)
+        .drop("_turns", "_last")
+    )
+
+
+def _after(before: str) -> Column:
+    return F.when(F.col(before), F.col("from_inside")).otherwise(F.col("from_outside"))
 
 
-def find_malformed_rows(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """(filename, record, expected_fields, found_fields, parsed_fields): records with
-    more fields than the header.
+def _split_fields(record: Column) -> Column:
+    """The fields of one record; an empty field is null unless it is quoted."""
 
-    Every column is parsed, and ``parsed_fields`` (the non-null fields Spark
-    kept) uses them all, so column pruning cannot hide bad records; Spark marks
-    records of the wrong width in the corrupt-record column, and the fields
-    are counted as commas outside quoted spans.
+    def unquoted(field: Column) -> Column:
+        body = F.regexp_extract(field, rf'\A"({_QUOTED})', 1)
+        rest = F.substring(field, F.length(body) + 3, F.length(field))
+        text = F.concat(F.replace(body, F.lit('""'), F.lit('"')), rest)
+        return F.when(F.startswith(field, F.lit('"')), text).when(field != "", field)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), F.lit(1)), unquoted)
+
+
+def parse_csv(spark: SparkSession, path: str | list[str], glob: str | None = None) -> DataFrame:
+    """(filename, row_no, record, valid, open, fields) of every record of the files at ``path``.
+
+    ``row_no`` counts from 0, the header, in file order. ``valid`` is false for
+    bytes that are not UTF-8; ``open`` is true for a last record whose quote is
+    never closed. Files without a header record give no rows. The records are
+    written once to the shared folder and read from there.
     """
-    width = len(read_header(spark, path, multi_line))
-    fields = [T.StructField(f"_c{i}", T.StringType()) for i in range(width)]
-    schema = T.StructType([*fields, T.StructField(CORRUPT_RECORD, T.StringType())])
-    df = (
-        _reader(spark, multi_line)
-        .option("header", True)
-        .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
-        .schema(schema)
-        .csv(path)
-        .select("*", F.col("_metadata.file_name").alias("filename"))
+    part = ["filename", "part"]
+    lines = _open_before(_lines(spark, path, glob), part, "line_no")
+    so_far = Window.partitionBy(*part).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    for start in ("outside", "inside"):
+        begins = (~F.col(start) & F.col("filled")).cast("long")
+        lines = lines.withColumn(f"records_{start}", F.sum(begins).over(so_far))
+
+    # One short row per part of a file, chained to learn how each part starts.
+    ends = F.struct(_after("outside").alias("from_outside"), _after("inside").alias("from_inside"), "records_outside", "records_inside")
+    parts = lines.groupBy(*part).agg(F.max_by(ends, "line_no").alias("end")).select(*part, "end.*")
+    parts = _open_before(parts, ["filename"], "part").withColumnRenamed("outside", "starts_open")
+    count = F.when(F.col("starts_open"), F.col("records_inside")).otherwise(F.col("records_outside"))
+    earlier = Window.partitionBy("filename").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(*part, "starts_open", F.coalesce(F.sum(count).over(earlier), F.lit(0)).alias("earlier"))
+
+    placed = lines.join(parts, part).select(
+        *part,
+        "line_no",
+        "line",
+        "valid",
+        "filled",
+        "from_outside",
+        "from_inside",
+        F.when(F.col("starts_open"), F.col("inside")).otherwise(F.col("outside")).alias("continues"),
+        (F.col("earlier") + F.when(F.col("starts_open"), F.col("records_inside")).otherwise(F.col("records_outside")) - 1).alias("row_no"),
     )
-    record = F.col(CORRUPT_RECORD)
-    found = F.regexp_count(F.regexp_replace(record, _QUOTED_SPAN, ""), F.lit(",")) + 1
-    parsed = F.size(F.array_compact(F.array(*[F.col(f.name) for f in fields])))
-    bad = df.filter(record.isNotNull()).select(
-        "filename",
-        record.alias("record"),
-        F.lit(width).alias("expected_fields"),
-        found.cast("int").alias("found_fields"),
-        parsed.alias("parsed_fields"),
+    pieces = F.sort_array(F.collect_list(F.struct("part", "line_no", "line")))
+    records = (
+        placed.where("continues or filled")
+        .groupBy("filename", "row_no")
+        .agg(
+            F.array_join(F.transform(pieces, lambda p: p["line"]), "\n").alias("record"),
+            F.every("valid").alias("valid"),
+            F.max_by(_after("continues"), F.struct("part", "line_no")).alias("open"),
+        )
     )
-    return bad.filter(F.col("found_fields") > F.col("expected_fields"))
+    out = new_output_path(spark, "csv_records")
+    records.withColumn("fields", _split_fields(F.col("record"))).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def unique_names(headers: pd.Series) -> pd.Series:
+    """The unique column names of header records, one record per file."""
+    return headers.map(unique_header_names)
+
+
+def scan_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every data record of the CSV files at ``path`` as text columns with unique names.
+
+    Cells go to their column by the header of their own file. Columns stand in
+    the order of the first file's header, followed by those that only other files have;
+    a cell that a record or a file lacks is null. Cells beyond the header are
+    left out; ``find_malformed_rows`` lists their records.
+    """
+    records = parse_csv(spark, path)
+    headers = records.where("row_no = 0").select("filename", unique_names("fields").alias("names"))
+    found = headers.select("filename", F.posexplode("names").alias("position", "name"))
+    first = found.groupBy("name").agg(F.min(F.struct("filename", "position")).alias("first"))
+    columns = [r["name"] for r in first.orderBy("first").select("name").collect()]
+    if not columns:
+        raise ValueError(f"no header record in {path}")
+    wanted = F.array(*[F.lit(c) for c in columns])
+    places = headers.select("filename", F.transform(wanted, lambda c: F.array_position("names", c).cast("int")).alias("places"))
+    # Place 0 means that the file lacks the column; get() gives null for -1.
+    data = records.where("row_no > 0").join(places, "filename")
+    return data.select(*[F.get("fields", F.col("places")[i] - 1).alias(c) for i, c in enumerate(columns)])
+
+
+def find_malformed_rows(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """(filename, row_no, record, expected_fields, found_fields): data records with
+    more fields than the header of their file."""
+    records = parse_csv(spark, path)
+    widths = records.where("row_no = 0").select("filename", F.size("fields").alias("expected_fields"))
+    data = records.where("row_no > 0").withColumn("found_fields", F.size("fields")).join(widths, "filename")
+    return data.where("found_fields > expected_fields").select("filename", "row_no", "record", "expected_fields", "found_fields")
 
 
 def write_csv_folder(df: DataFrame, path: str, split_by: str | None = None) -> None:
     """Writes ``df`` as CSV with a header, quoting where needed, text untrimmed and
     nulls as empty fields; one sub-folder per value of ``split_by``.
 
-    Each task writes its own part of each sub-folder, so a value holding a
-    large share of the rows is written by many tasks, not one.
+    Rows of one value are brought together first, so there are few small files,
+    and a value holding a large share of the rows is split over many tasks.
     """
     out = df
     if split_by:
-        out = df.withColumn("__part", F.col(split_by))
+        out = df.withColumn("__part", F.col(split_by)).hint("rebalance", "__part")
     writer = (
         out.write.option("header", True)
         .option("quote", '"')

@@ -1,12 +1,12 @@
 """A running profile of the text export as lines arrive.
 
 Labels can change late: one text cell turns an int64 column into object.
-So the stream keeps what every label needs and decides labels only when the
-profile is read: additive evidence per column (streaming aggregate keyed by
-position) and every distinct line after missing tokens become null
-(streaming deduplication, appended batch by batch). Reading the profile
-types the distinct lines by the current labels and counts the distinct
-typed rows among them, so no line is ever typed by a stale label.
+So each batch saves what every label needs, and labels are decided only when
+the profile is read: additive evidence per column, and the batch's distinct
+lines after missing tokens become null. Both are saved as one table, so they
+always speak of the same lines. Reading the profile adds the evidence up, types the
+lines by the current labels and counts the distinct typed rows among them,
+so no line is ever typed by a stale label.
 """
 
 from __future__ import annotations
@@ -22,32 +22,29 @@ from tablescope.operators.grouped import canonical_text
 from tablescope.operators.profile import string_array
 from tablescope.session import new_output_path
 from tablescope.streaming.readings import StreamPaths
-from tablescope.streaming.runner import all_epochs, latest_epoch, run_until_caught_up, stream_table, write_epoch
+from tablescope.streaming.runner import all_epochs, run_until_caught_up, stream_table, write_epoch
 
 TABLE = "export_rows"
 
 
 def running_export_profile(stream: DataFrame, paths: StreamPaths) -> None:
-    """Updates per-column evidence and the set of distinct lines as lines arrive."""
-    cells = stream.select(F.posexplode(F.array(*[col(c) for c in stream.columns])).alias("position", "cell"))
-    evidence = cells.groupBy("position").agg(text_evidence(F.col("cell")).alias("e"))
-    out = paths.result("evidence")
-    run_until_caught_up(
-        evidence, paths.checkpoint("evidence"), lambda df, epoch: write_epoch(df, out, epoch), "complete"
-    )
-    lines = stream.select(F.array(*[null_if_missing_token(col(c)) for c in stream.columns]).alias("fields"))
-    distinct_out = paths.result("distinct")
-    run_until_caught_up(
-        lines.dropDuplicates(),
-        paths.checkpoint("distinct"),
-        lambda df, epoch: write_epoch(df, distinct_out, epoch),
-        "append",
-    )
+    """Saves each batch's evidence per column and distinct lines as lines arrive."""
+    out = paths.result("profile")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        cells = batch.select(F.posexplode(F.array(*[col(c) for c in batch.columns])).alias("position", "cell"))
+        evidence = cells.groupBy("position").agg(text_evidence(F.col("cell")).alias("e"))
+        lines = batch.select(F.array(*[null_if_missing_token(col(c)) for c in batch.columns]).alias("fields"))
+        write_epoch(evidence.unionByName(lines.distinct(), allowMissingColumns=True), out, epoch)
+
+    run_until_caught_up(stream, paths.checkpoint("profile"), write, "append")
 
 
 def export_profile_result(spark: SparkSession, paths: StreamPaths, names: list[str]) -> DataFrame:
     """The profile of every line that has arrived, by the labels of all of them."""
-    ev = latest_epoch(spark, paths.result("evidence"))
+    saved = all_epochs(spark, paths.result("profile"))
+    counts = saved.schema["e"].dataType.names
+    ev = saved.where("position is not null").groupBy("position").agg(F.struct(*[F.sum(f"e.{c}").alias(c) for c in counts]).alias("e"))
     e = F.col("e")
     facts = sorted(
         ev.select(
@@ -64,7 +61,7 @@ def export_profile_result(spark: SparkSession, paths: StreamPaths, names: list[s
     labels = string_array([f["dtype"] for f in facts])
     types = string_array([f["spark_type"] for f in facts])
     typed = F.transform("fields", lambda v, i: canonical_text(v, labels[i], types[i]))
-    distinct = all_epochs(spark, paths.result("distinct")).select(typed.alias("t")).groupBy("t").agg(F.lit(1).alias("one"))
+    distinct = saved.where("fields is not null").select(typed.alias("t")).groupBy("t").agg(F.lit(1).alias("one"))
     total = distinct.agg(F.count(F.lit(1)).alias("distinct"))
     name_array = string_array(names)
     return total.select(

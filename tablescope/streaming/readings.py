@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.functions.missing import is_missing_typed
@@ -56,58 +56,57 @@ def missing_counts_result(spark: SparkSession, paths: StreamPaths, names: list[s
 
 
 def running_duplicate_count(stream: DataFrame, paths: StreamPaths) -> None:
-    """Updates the row count and the distinct-row count as rows arrive.
+    """Updates the row count and the number of repeats as rows arrive.
 
     A row is a repeat when any earlier row equals it, however long ago, so
-    the distinct rows are kept by streaming deduplication on the equality
-    form of every column.
+    the state keeps a count for each distinct row, by the equality form of every
+    column. Both figures come from that one state and so always agree.
     """
-    _complete(stream.agg(F.count(F.lit(1)).alias("rows")), paths, "rows")
-    distinct = stream.select(*equality_keys(stream)).dropDuplicates().agg(F.count(F.lit(1)).alias("distinct"))
-    _complete(distinct, paths, "distinct")
+    keys = equality_keys(stream)
+    copies = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    out = paths.result("duplicates")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        write_epoch(batch.agg(*_rows_and_duplicates()), out, epoch)
+
+    run_until_caught_up(copies, paths.checkpoint("duplicates"), write, "complete")
+
+
+def _rows_and_duplicates() -> list[Column]:
+    """Rows, and rows equal to an earlier one, from the copies of each distinct row."""
+    zero = F.lit(0).cast("long")
+    return [
+        F.coalesce(F.sum("copies"), zero).alias("rows"),
+        F.coalesce(F.sum(F.col("copies") - 1), zero).alias("duplicates"),
+    ]
 
 
 def duplicate_count_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    rows = latest_epoch(spark, paths.result("rows")).select("rows", F.lit(None).cast("long").alias("distinct"))
-    distinct = latest_epoch(spark, paths.result("distinct")).select(F.lit(None).cast("long").alias("rows"), "distinct")
-    both = rows.unionByName(distinct).agg(F.max("rows").alias("rows"), F.max("distinct").alias("distinct"))
-    return both.select(
-        F.col("rows").cast("long").alias("rows"), (F.col("rows") - F.col("distinct")).cast("long").alias("duplicates")
-    )
+    return latest_epoch(spark, paths.result("duplicates"))
 
 
 def running_hourly_shape(stream: DataFrame, paths: StreamPaths, time_column: str = "taken_at") -> None:
-    """Updates, per event-time hour, rows, distinct rows and missing temperatures.
+    """Updates, per event-time hour, rows, repeats and missing temperatures.
 
     Late rows count in their own hour whenever they arrive: without a
     watermark no hour is ever closed.
     """
     hour = F.window(col(time_column), "1 hour").start.alias("window_start")
     temperature = is_missing_typed(col("temperature"), stream.schema["temperature"].dataType)
-    shape = stream.groupBy(hour).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(temperature).alias("missing_temperature")
+    copies = stream.groupBy(hour, *equality_keys(stream)).agg(
+        F.count(F.lit(1)).alias("copies"), F.count_if(temperature).alias("missing")
     )
-    _complete(shape, paths, "hourly")
-    keys = equality_keys(stream)
-    distinct = (
-        stream.select(hour, *keys)
-        .dropDuplicates()
-        .groupBy("window_start")
-        .agg(F.count(F.lit(1)).alias("distinct"))
-    )
-    _complete(distinct, paths, "hourly_distinct")
+    out = paths.result("hourly")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        shape = batch.groupBy("window_start").agg(*_rows_and_duplicates(), F.sum("missing").alias("missing_temperature"))
+        write_epoch(shape, out, epoch)
+
+    run_until_caught_up(copies, paths.checkpoint("hourly"), write, "complete")
 
 
 def hourly_shape_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    shape = latest_epoch(spark, paths.result("hourly"))
-    distinct = latest_epoch(spark, paths.result("hourly_distinct"))
-    both = shape.join(distinct, on="window_start", how="inner")
-    return both.select(
-        "window_start",
-        F.col("rows").cast("long").alias("rows"),
-        (F.col("rows") - F.col("distinct")).cast("long").alias("duplicates"),
-        F.col("missing_temperature").cast("long").alias("missing_temperature"),
-    )
+    return latest_epoch(spark, paths.result("hourly"))
 
 
 def stream_missing_counts_readings(spark: SparkSession, folder: str) -> DataFrame:

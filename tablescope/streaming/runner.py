@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +72,17 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[
     query.awaitTermination()
 
 
+def last_epoch(spark: SparkSession, out: str) -> int | None:
+    """The number of the last completed micro-batch in ``out``, None before the first."""
+    try:
+        completed = spark.read.schema(f"{EPOCH} int, {ATTEMPT} string").parquet(_committed(out))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return completed.agg(F.max(EPOCH)).first()[0]
+
+
 def latest_epoch(spark: SparkSession, out: str) -> DataFrame:
     """The result written by the last micro-batch (for jobs that rewrite their
     whole result every batch)."""

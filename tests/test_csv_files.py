@@ -1,22 +1,52 @@
 from tablescope.operators.profile import profile
-from tablescope.sources.csv_files import find_malformed_rows, scan_csv, write_csv_folder
+from tablescope.sources.csv_files import find_malformed_rows, parse_csv, scan_csv, write_csv_folder
+from tablescope.sources.uploads import csv_records
 
 
 def test_scan_csv_rules(spark, tmp_path):
-    # Made-up file: quoted separators, escaped quotes, a newline inside quotes,
-    # repeated and empty header names, and padding that must survive.
-    (tmp_path / "a.csv").write_bytes(b'a,a,,x.y\n1,"p,q"," say ""hi""",\n2,"l1\nl2", b ,\n')
+    # Made-up file: quoted separators, escaped quotes, a newline inside quotes, a
+    # whitespace-only line, repeated and empty header names, and padding that must survive.
+    (tmp_path / "a.csv").write_bytes(b'a,a,,x.y\n1,"p,q"," say ""hi""",\n  \n2,"l1\nl2", b ,\n')
     df = scan_csv(spark, str(tmp_path))
     assert df.columns == ["a", "a.1", "Unnamed: 2", "x.y"]
-    rows = sorted(tuple(r) for r in df.collect())
+    rows = sorted(tuple(r) for r in df.select("a", "`a.1`", "`Unnamed: 2`", "`x.y`").collect())
     assert rows == [("1", "p,q", ' say "hi"', None), ("2", "l1\nl2", " b ", None)]
 
 
+def test_scan_csv_matches_columns_by_each_header(spark, tmp_path):
+    # Made-up files whose columns stand in another order or are missing.
+    (tmp_path / "1.csv").write_bytes(b"a,b\n1,2\n")
+    (tmp_path / "2.csv").write_bytes(b"b,a\r\n4,3\r\n")
+    (tmp_path / "3.csv").write_bytes(b"c,b\n6,5")
+    (tmp_path / "4.csv").write_bytes(b"")
+    df = scan_csv(spark, str(tmp_path))
+    assert df.columns == ["a", "b", "c"]
+    assert sorted(map(tuple, df.collect()), key=str) == [("1", "2", None), ("3", "4", None), (None, "5", "6")]
+
+
 def test_find_malformed_rows(spark, tmp_path):
-    # Made-up file with one short and two long records, one long only outside quotes.
-    (tmp_path / "b.csv").write_bytes(b'a,b\n1,2\n3\n4,5,6\n"7,8",9\n10,"x,y",z\n')
-    bad = sorted((r["expected_fields"], r["found_fields"]) for r in find_malformed_rows(spark, str(tmp_path)).collect())
-    assert bad == [(2, 3), (2, 3)]
+    # Made-up file with one short and three long records; the last has quotes inside plain fields.
+    (tmp_path / "b.csv").write_bytes(b'a,b\n1,2\n3\n4,5,6\n"7,8",9\n10,"x,y",z\n5" x,6",7\n')
+    bad = find_malformed_rows(spark, str(tmp_path)).collect()
+    assert sorted((r["row_no"], r["expected_fields"], r["found_fields"]) for r in bad) == [(3, 2, 3), (5, 2, 3), (6, 2, 3)]
+
+
+def test_records_cut_into_parts(spark, tmp_path):
+    # Made-up text, read in parts of 64 bytes, so that quoted fields span parts.
+    text = "k,v\n" + "".join(
+        f'{i},"' + ("line\n" * (i % 40)) + 'a ""b"", c"\n' + (' \n5" x,"y"z""\n' if i % 3 == 0 else "") for i in range(60)
+    )
+    (tmp_path / "c.csv").write_text(text)
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    old = [spark.conf.get(n) for n in names]
+    try:
+        for n in names:
+            spark.conf.set(n, "64")
+        got = sorted((r["row_no"], list(r["fields"])) for r in parse_csv(spark, str(tmp_path)).collect())
+    finally:
+        for n, value in zip(names, old):
+            spark.conf.set(n, value)
+    assert got == list(enumerate(csv_records(text)))
 
 
 def test_csv_folder_round_trip(spark, small):

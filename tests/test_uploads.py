@@ -101,6 +101,16 @@ def test_latest_merge_is_order_independent(spark, records):
     assert one_pass[0][1] == 11
 
 
+def test_latest_table_is_the_same_in_one_run_or_two(spark, records, tmp_path):
+    outcome = U.outcomes(records).withColumn("filename", F.concat(F.lit("f"), F.col("file_id") % 3))
+    one_run = sorted(map(tuple, U.upsert_latest(spark, outcome, str(tmp_path / "one")).collect()))
+    halves = [outcome.filter("file_id < 6"), outcome.filter("file_id >= 6")]
+    for name, order in (("forward", halves), ("backward", halves[::-1])):
+        for half in order:
+            table = U.upsert_latest(spark, half, str(tmp_path / name))
+        assert sorted(map(tuple, table.collect())) == one_run
+
+
 def test_ingested_tables(spark, records):
     path = new_output_path(spark, "ingest_test")
     index = {(r["file_id"], r["position"]): r for r in U.ingest_tables(records, path).collect()}
@@ -169,20 +179,49 @@ def test_profile_files_by_path(spark, tmp_path):
     from tablescope.plans.files import profile_files, profile_to_json
 
     # Made-up CSV files: one that parses and one with a record too wide.
-    (tmp_path / "good.csv").write_bytes(UPLOADS[0][2])
+    (tmp_path / "good 100%+.csv").write_bytes(UPLOADS[0][2])
     (tmp_path / "bad.csv").write_bytes(b"a,b\n1,2,3\n")
     (tmp_path / "notes.txt").write_bytes(b"a\n1\n")
-    got = {r["filename"].rsplit("/", 1)[-1]: r for r in profile_files(spark, str(tmp_path)).collect()}
-    assert sorted(got) == ["bad.csv", "good.csv"]
-    good = got["good.csv"]
+    # Made-up files that fail: no record, a quote left open, and bytes that are not text.
+    (tmp_path / "blank.csv").write_bytes(b"")
+    (tmp_path / "open.csv").write_bytes(b'a,b\n1,"2\n3,4\n')
+    (tmp_path / "bytes.csv").write_bytes(b"a,b\n1,\xff\n")
+    # No file is ever loaded whole, so the reader's limit for whole files does not apply.
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "4")
+    try:
+        got = {r["filename"].rsplit("/", 1)[-1]: r for r in profile_files(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert {n: r["error"] for n, r in got.items()} == {
+        "good 100%+.csv": None,
+        "bad.csv": U.ERROR_MESSAGES["too_many_fields"],
+        "blank.csv": U.ERROR_MESSAGES["empty"],
+        "open.csv": U.ERROR_MESSAGES["unclosed_quote"],
+        "bytes.csv": U.ERROR_MESSAGES["invalid_utf8"],
+    }
+    good = got["good 100%+.csv"]
     assert good["success"] and good["error"] is None
     assert good["profile"]["dataset"].asDict() == {"rows": 5, "columns": 6, "duplicates": 2, "memory_usage_kb": 0.77}
     assert (got["bad.csv"]["success"], got["bad.csv"]["profile"]) == (False, None)
     docs = {r["filename"].rsplit("/", 1)[-1]: json.loads(r["json"]) for r in profile_to_json(profile_files(spark, str(tmp_path))).collect()}
-    assert list(docs["good.csv"]) == ["success", "filename", "profile"]
+    assert list(docs["good 100%+.csv"]) == ["success", "filename", "profile"]
     assert list(docs["bad.csv"]) == ["success", "error"]
 
 
+def test_files_by_path_get_the_outcomes_of_uploads(spark, odd, tmp_path):
+    from tablescope.plans.files import profile_files
+
+    for r in pq.read_table(f"{odd}/upload_files.parquet", columns=["file_id", "content"]).to_pylist():
+        (tmp_path / f"{r['file_id']}.csv").write_bytes(r["content"])
+    names = ["rows", "columns", "duplicates", "memory_usage_kb", "numeric", "categorical", "missing_values", "data_types"]
+    want = {r["file_id"]: (r["error"], *[r[n] for n in names]) for r in U.outcomes(U.upload_records(spark, odd)).collect()}
+    profiles = profile_files(spark, str(tmp_path)).select(
+        "filename", "error", "profile.dataset.*", "profile.columns.*", "profile.missing_values", "profile.data_types"
+    )
+    got = {int(r["filename"].rsplit("/", 1)[-1][:-4]): (r["error"], *[r[n] for n in names]) for r in profiles.collect()}
+    assert got == want
+
+
 def test_profile_export_files_add_up(spark, small):
     from tablescope.plans.export import profile_export
     from tablescope.plans.files import profile_export_files
