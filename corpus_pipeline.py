@@ -46,7 +46,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents with their piece ids, and the text that the ids decode to."""
     model = PieceModel.load(tokenizer_file("piece_bpe_32k.model"))
-    encoded = encode_pieces(docs, model).withColumn("_ids", F.col("piece_ids"))
+    # Written in between, so that a task has one Python worker at a time and decoding never repeats encoding.
+    encoded = saved(encode_pieces(docs, model, keep=[c for c in docs.columns if c != "text"]), "encoded")
+    encoded = encoded.withColumn("_ids", F.col("piece_ids"))
     return decode_pieces(encoded, model, ids="_ids").withColumn("n_tokens", (F.length("piece_ids") / 4).cast("bigint"))
 
 

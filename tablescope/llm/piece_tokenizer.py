@@ -209,7 +209,7 @@ def decode_pieces(encoded: DataFrame, model: PieceModel, ids: str = "piece_ids",
     def run(batches):
         decode = model.decoder()
         for batch in batches:
-            step = max(1, len(batch) * (4 << 20) // max(1, batch.column(0).nbytes))
+            step = max(1, len(batch) * (1 << 20) // max(1, batch.column(0).nbytes))
             for first in range(0, len(batch), step):
                 part = batch.slice(first, step)
                 rows = part.column(0).to_pylist()
