@@ -32,8 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the passages that occur more than once."""
-    cut = remove_repeated_passages(docs, as_text=True)
+    """All documents, without the passages of over 50 words that occur more than once."""
+    cut = remove_repeated_passages(docs, as_text=True, length=51, words=True)
     return cut.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 

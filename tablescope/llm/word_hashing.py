@@ -21,6 +21,7 @@ CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _WORD_STEP = np.uint64(0xD1342543DE82EF95)
+_IS_GAP = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -56,6 +57,24 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray, ideographs: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of the texts between ``offsets`` start and end. With
+    ``ideographs`` each character from U+3000 to U+9FFF, of scripts that put no
+    spaces between words, is a word of its own."""
+    inside = ~_IS_GAP[data]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    opens = offsets[:-1][offsets[:-1] < offsets[1:]]  # a text's first byte begins a word even after another text's word
+    first[opens] = inside[opens]
+    if ideographs:
+        own = (data >= 0xE3) & (data <= 0xE9)  # the first of such a character's three bytes
+        first |= own
+        first[3:] |= own[:-3] & inside[3:]
+    last = inside.copy()
+    last[:-1] &= ~inside[1:] | first[1:]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
 class PrefixHash:
     """Hashes of any substring of a byte array from one running sum.
 
@@ -74,12 +93,16 @@ class PrefixHash:
 
     def load(self, data: np.ndarray) -> None:
         """Takes the running sum of ``data``; later calls refer to it."""
-        if len(self.up) <= len(data):
-            size = max(len(data) + 1, CHUNK_BYTES + 1)
+        self.load_values(self.table[data])
+
+    def load_values(self, values: np.ndarray) -> None:
+        """As ``load``, for a sequence of 64-bit hashes in place of bytes."""
+        if len(self.up) <= len(values):
+            size = max(len(values) + 1, CHUNK_BYTES + 1)
             self.up = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size, self.base)]))
             self.down = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size, self.inverse)]))
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self.table[data] * self.up[: len(data)], out=self.sums[1:])
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * self.up[: len(values)], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the substrings from ``starts`` up to ``ends``."""
@@ -96,24 +119,15 @@ class WordHasher:
 
     def __init__(self) -> None:
         self.hashes = PrefixHash(lower_case=True)
-        self.is_gap = np.zeros(256, bool)
-        self.is_gap[[0x20, *range(0x09, 0x0E)]] = True
 
     def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words, and the offsets of each text's words in them."""
         data, offsets = text_bytes(texts)
         if not len(data):
             return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-        inside = ~self.is_gap[data]
-        first = inside.copy()
-        first[1:] &= ~inside[:-1]
-        opens = offsets[:-1][offsets[:-1] < offsets[1:]]  # a text's first byte begins a word even after another text's word
-        first[opens] = inside[opens]
-        last = inside.copy()
-        last[:-1] &= ~inside[1:] | first[1:]
-        starts = np.flatnonzero(first)
+        starts, ends = word_bounds(data, offsets)
         self.hashes.load(data)
-        return self.hashes.of(starts, np.flatnonzero(last) + 1), np.searchsorted(starts, offsets)
+        return self.hashes.of(starts, ends), np.searchsorted(starts, offsets)
 
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all shingles in text order, repeats included, and the

@@ -76,6 +76,30 @@ def test_repeated_passages_equal_brute_force(spark):
         assert row.n_bytes == len(own) and sum(s.end - s.start for s in row.spans) == len(gone[row.doc_id])
 
 
+def test_repeated_runs_of_words_equal_brute_force(spark):
+    r = random.Random(3)
+    words = lambda n: ["".join(r.choices("abcdé", k=r.randint(1, 6))) for _ in range(n)]
+    passage, short, long = words(51), words(50), words(200)
+    texts = [words(90) + passage + words(60), words(70) + passage, short + words(80), words(30) + short, long + words(9), words(5) + long[20:150], ["a"] * 60, [], words(300)]
+    starts = {}
+    for d, own in enumerate(texts):
+        for i in range(len(own) - 50):
+            starts.setdefault(tuple(own[i : i + 51]), []).append((d, i))
+    gone = {(d, i + k) for places in starts.values() if len(places) > 1 for d, i in places for k in range(51)}
+    rows = [(d, r.choice([" ", "\n", "  "]).join(own)) for d, own in enumerate(texts)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"), as_text=True, length=51, words=True)
+    assert {x.doc_id: x.text.split() for x in found.collect()} == {d: [w for i, w in enumerate(own) if (d, i) not in gone] for d, own in enumerate(texts)}
+
+
+def test_repeated_runs_are_found_in_scripts_without_spaces(spark):
+    r = random.Random(4)
+    text = lambda n: "".join(chr(r.randint(0x4E00, 0x9FFF)) for _ in range(n))
+    passage, one, other = text(51), text(80), text(70)
+    rows = spark.createDataFrame([(1, one + passage), (2, passage + "abc" + other)], "doc_id bigint, text string")
+    found = remove_repeated_passages(rows, as_text=True, length=51, words=True)
+    assert {x.doc_id: x.text for x in found.collect()} == {1: one, 2: "abc" + other}
+
+
 @pytest.mark.parametrize("as_text", [False, True])
 def test_empty_table_stays_empty(spark, as_text):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id bigint, text string"), as_text).isEmpty()
