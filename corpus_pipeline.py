@@ -26,9 +26,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
+    """One document of each group of near copies, the one with the smallest id.
+
+    A doc_id names one document: of repeated rows with the same doc_id one is kept.
+    """
     firsts = near_duplicate_components(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -20,3 +20,12 @@ def test_a_passage_of_51_words_in_two_documents_is_cut(spark):
     docs = documents(spark, [(1, f"{prose(3, 90)} {passage}"), (2, f"{passage} {prose(4, 80)}"), (3, f"{short} {prose(5, 70)}"), (4, f"{prose(6, 70)} {short}")])
     kept = {r.doc_id: r.text.strip() for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert kept == {1: prose(3, 90), 2: prose(4, 80), 3: f"{short} {prose(5, 70)}", 4: f"{prose(6, 70)} {short}"}
+
+
+def test_a_repeated_row_is_kept_once_and_whole(spark):
+    text = prose(7, 120)
+    assert len(text) > 400
+    docs = documents(spark, [(1, text), (2, prose(8, 90)), (1, text)])
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    kept = corpus_pipeline.cut_repeated_passages(spark, once, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, text), (2, prose(8, 90))]
