@@ -6,7 +6,7 @@ written before the next one starts, so a failed run loses one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.llm.decontamination import find_contained_items
@@ -19,6 +19,13 @@ from tablescope.llm.toxicity import score_toxicity, train_toxicity_model
 from tablescope.sources.tables import read_table
 
 
+def document_key() -> Column:
+    """The doc_id or, for a document without one, a number made of its text. Such
+    numbers are 2**62 or more, so documents with an id come first."""
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62)
+    return F.coalesce(F.col("doc_id").cast("bigint"), made)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents whose toxicity is below one half."""
     model = train_toxicity_model(docs, read_table(spark, folder, "labels"))
@@ -29,14 +36,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """One document of each group of near copies, the one with the smallest id.
 
     A doc_id names one document: of repeated rows with the same doc_id one is kept.
+    Documents without a doc_id are compared like all others, and a near copy
+    that has an id is kept before them.
     """
-    firsts = near_duplicate_components(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    keyed = docs.withColumn("_key", document_key())
+    groups = near_duplicate_components(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
+    return keyed.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages of over 50 words that occur more than once."""
-    cut = remove_repeated_passages(docs, as_text=True, length=51, words=True)
+    keyed = docs.withColumn("_doc_id", F.col("doc_id")).withColumn("doc_id", document_key())
+    cut = remove_repeated_passages(keyed, as_text=True, length=51, words=True).withColumn("doc_id", F.col("_doc_id"))
     return cut.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 

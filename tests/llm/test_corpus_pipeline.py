@@ -29,3 +29,11 @@ def test_a_repeated_row_is_kept_once_and_whole(spark):
     once = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     kept = corpus_pipeline.cut_repeated_passages(spark, once, "").collect()
     assert sorted((r.doc_id, r.text) for r in kept) == [(1, text), (2, prose(8, 90))]
+
+
+def test_documents_without_an_id_are_compared_and_kept(spark):
+    copied, passage = prose(9, 100), prose(10, 60)
+    docs = documents(spark, [(None, copied), (5, copied), (None, f"{prose(11, 90)} {passage}"), (None, f"{prose(12, 90)} {passage}"), (None, "")])
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    kept = corpus_pipeline.cut_repeated_passages(spark, once, "").collect()
+    assert sorted((r.doc_id or 0, r.text.strip()) for r in kept) == sorted([(5, copied), (0, prose(11, 90)), (0, prose(12, 90)), (0, "")])
