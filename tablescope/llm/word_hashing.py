@@ -136,19 +136,19 @@ class WordHasher:
         return shingle_hashes(words, offsets)
 
 
-def shingle_hashes(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles of the texts whose word hashes lie between ``offsets``."""
+def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of ``size`` words of the texts whose word hashes lie between ``offsets``."""
     counts = np.diff(offsets)
     sums = np.zeros(len(words), np.uint64)
     short = np.zeros(len(words), np.uint64)
     step = np.uint64(1)
-    for i in range(SHINGLE_WORDS):
-        sums[: len(words) - i] += words[i:] * step
-        of_short = offsets[:-1][(counts > i) & (counts < SHINGLE_WORDS)]
+    for i in range(size):
+        sums[: max(0, len(words) - i)] += words[i:] * step
+        of_short = offsets[:-1][(counts > i) & (counts < size)]
         short[of_short] += words[of_short + i] * step
         step = np.uint64((int(step) * int(_WORD_STEP)) % 2**64)
-    is_short = offsets[:-1][(counts > 0) & (counts < SHINGLE_WORDS)]
+    is_short = offsets[:-1][(counts > 0) & (counts < size)]
     sums[is_short] = short[is_short]
-    n = np.where(counts >= SHINGLE_WORDS, counts - SHINGLE_WORDS + 1, np.minimum(counts, 1))
+    n = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     position = np.arange(len(words)) - np.repeat(offsets[:-1], counts)
     return mix(sums[position < np.repeat(n, counts)]), np.concatenate([[0], np.cumsum(n)])

@@ -88,6 +88,15 @@ def test_contained_items_are_found_in_long_texts_in_any_number_of_blocks(spark):
     assert decontamination.find_contained_items(docs(spark, texts), table.limit(0)).where(F.size("items") > 0).isEmpty()
 
 
+def test_items_of_few_words_are_found_inside_long_texts(spark):
+    filler = " ".join(words(1, 500))
+    items = spark.createDataFrame([(1, "Zebra"), (2, "lazy zebra"), (3, "the lazy zebra sleeps"), (4, "zebra lazy"), (5, "")], "item_id int, text string")
+    texts = [f"{filler} The lazy  zebra sleeps {filler}", f"{filler} lazy", "lazy zebra", "zebra", None]
+    for size in (2_000_000, 1):
+        found = decontamination.find_contained_items(docs(spark, texts), items, block_shingles=size).collect()
+        assert {r.doc_id: sorted(i.item_id for i in r["items"]) for r in found} == {0: [1, 2, 3], 1: [], 2: [1, 2], 3: [1], 4: []}
+
+
 def test_fingerprint_likeness_follows_jaccard_similarity(spark):
     base = words(3, 400)
     pairs = [(" ".join(base), " ".join(base[:n] + words(n, 400 - n))) for n in (0, 100, 200, 300, 400)]
