@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm import decontamination, language_id, ngram_join, piece_tokenizer, repeated_passages, token_counts, token_files, toxicity
+from tablescope.llm import decontamination, language_id, lexical_search, ngram_join, piece_tokenizer, repeated_passages, token_counts, token_files, toxicity, warc, whitening
 from tablescope.llm.text_jobs import training_part
 from tablescope.session import new_output_path
 from tablescope.sources.tables import read_table
@@ -75,3 +75,26 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is repeated text, and a digest of the rest."""
     cut = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("text")).alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), most=50)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every embedding, one in each row."""
+    found = read_table(spark, folder, "embeddings").where(whitening.finite_vectors(F.col("embedding")))
+    vectors = found.select("vec_id", whitening.whole_numbers(F.col("embedding")).alias("vector"))
+    rows = whitening.whiten(vectors, components=8)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c")
+    rows = rows.select("vec_id", each, "n", "deviation", "identity_error")
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every page to WARC archives and reads them back."""
+    pages = read_table(spark, folder, "pages")
+    archives = warc.write_warc(warc.mark_revisits(pages), new_output_path(spark, "warc"))
+    page_id, refers_to = (F.col(c).cast(pages.schema["page_id"].dataType).alias(c) for c in ("page_id", "refers_to"))  # text in archives
+    return warc.read_warc(archives, payloads=False).select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to, "problem")
