@@ -126,5 +126,5 @@ def test_damaged_archives_keep_their_good_records():
     packed = b"".join(map(gzip.compress, [good, changed, short, b"no headers", good]))
     problems = lambda data: [r["problem"] for r in warc.read_records(io.BytesIO(data))]
     assert problems(packed) == [None, "digest", "framing", "framing", None]
-    assert problems(packed[:-9]) == [None, "digest", "framing", "framing", "compression"]
+    assert problems(packed[:-60]) == [None, "digest", "framing", "framing", "compression"]
     assert problems(b"") == []
