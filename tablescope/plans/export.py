@@ -22,6 +22,7 @@ from tablescope.operators.missing import (
     normalize_missing,
 )
 from tablescope.operators.profile import profile
+from tablescope.operators.statistics import column_statistics
 from tablescope.plans.sqltext import (
     missing_counts_sql,
     null_token,
@@ -110,6 +111,11 @@ def profile_export(spark: SparkSession, folder: str) -> DataFrame:
     return profile(export_rows(spark, folder), "all")
 
 
+def export_column_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """What the values of each typed column look like: frequent values, quartiles, spread."""
+    return column_statistics(typed_export(spark, folder))
+
+
 def export_approx_duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
     return approx_duplicate_count(typed_export(spark, folder))
 

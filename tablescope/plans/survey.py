@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.functions.naming import col
+from tablescope.operators.correlation import correlate_columns
 from tablescope.operators.grouped import record_profiles, table_records
 from tablescope.operators.missing import missing_counts
 from tablescope.operators.profile import profile
@@ -56,6 +57,12 @@ def profile_each_form(spark: SparkSession, folder: str) -> DataFrame:
     return record_profiles(records, headers, [FORM_COLUMN])
 
 
+def correlate_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely each pair of numeric answers moves together, each response once."""
+    df = wide_survey(spark, folder)
+    return correlate_columns(df.dropDuplicates(["response_id"]), answer_columns(df))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL: skipped answers per column. The id, timestamp and form
 # columns are missing only when null; q001 ... q140 also by missing tokens.

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablescope.plans import uploads as U
+from tablescope.plans.upload_tables import ingest_tables
 from tablescope.session import new_output_path
 from tablescope.sources.uploads import parse_csv_bytes
 from tests import brute_force as bf
@@ -113,7 +114,7 @@ def test_latest_table_is_the_same_in_one_run_or_two(spark, records, tmp_path):
 
 def test_ingested_tables(spark, records):
     path = new_output_path(spark, "ingest_test")
-    index = {(r["file_id"], r["position"]): r for r in U.ingest_tables(records, path).collect()}
+    index = {(r["file_id"], r["position"]): r for r in ingest_tables(records, path).collect()}
     people = spark.read.parquet(f"{path}/file_id=1")
     assert people.columns == ["id", "name", "age", "score", "active", "joined"]
     assert [f.dataType.simpleString() for f in people.schema.fields] == ["bigint", "string", "double", "double", "boolean", "string"]
