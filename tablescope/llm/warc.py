@@ -17,12 +17,12 @@ from datetime import UTC, datetime
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.llm.text_jobs import saved
+from tablescope.sources.stores import store_at
 
 #: Payloads of fewer bytes are stored each time.
 SHORTEST_REVISIT = 100
@@ -36,13 +36,6 @@ _PAGE = "urn:page:"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def _store(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or address, and the path in it."""
-    if path.startswith("file:"):
-        path = "/" + path[5:].lstrip("/")
-    return fs.FileSystem.from_uri(path)
-
-
 def mark_revisits(pages: DataFrame, shortest: int = SHORTEST_REVISIT) -> DataFrame:
     """``pages`` (page_id, url, html) with ``refers_to``: of pages with equal html of
     at least ``shortest`` bytes, all but the one with the smallest page_id refer
@@ -89,12 +82,12 @@ def write_warc(pages: DataFrame, path: str) -> DataFrame:
     A null html is an empty page. A task that is repeated writes new archives,
     and only those of completed tasks are named in the result.
     """
-    store, folder = _store(path)
+    store, folder = store_at(path)
     store.create_dir(folder, recursive=True)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = _store(path)
+        store, folder = store_at(path)
         task = TaskContext.get()
         out, names, counts, size = None, [], [], 0
         for batch in batches:
@@ -255,7 +248,7 @@ def read_warc(archives: DataFrame, payloads: bool = True) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch.column(0).to_pylist():
-                store, path = _store(archive)
+                store, path = store_at(archive)
                 rows, held = [], 0
                 with store.open_input_stream(path, compression=None) as stream:
                     for row in read_records(stream):
