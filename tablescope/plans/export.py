@@ -11,6 +11,7 @@ from tablescope.functions.naming import col
 from tablescope.operators.approx import approx_duplicate_count
 from tablescope.operators.columns import select_categorical, select_numeric
 from tablescope.operators.duplicates import drop_duplicate_rows, duplicate_count, duplicates_by_group, flag_duplicates
+from tablescope.operators.formats import text_formats
 from tablescope.operators.grouped import conflicting_labels, record_profiles, table_records
 from tablescope.operators.inference import apply_types, infer_types
 from tablescope.operators.memory import column_memory, table_memory_kb
@@ -116,6 +117,11 @@ def export_column_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return column_statistics(typed_export(spark, folder))
 
 
+def export_text_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """The formats in which each column's cells are written, rare ones marked."""
+    return text_formats(export_rows(spark, folder))
+
+
 def export_approx_duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
     return approx_duplicate_count(typed_export(spark, folder))
 

@@ -13,6 +13,7 @@ from tablescope.operators.columns import column_types, select_categorical, selec
 from tablescope.operators.duplicates import duplicate_count, flag_duplicates
 from tablescope.operators.memory import column_memory
 from tablescope.operators.missing import missing_counts, missing_counts_by, missing_mask
+from tablescope.operators.outliers import find_outliers
 from tablescope.operators.profile import profile
 from tablescope.plans.sqltext import float_missing, missing_counts_sql, text_bytes_sql
 from tablescope.sources.tables import read_table
@@ -66,6 +67,12 @@ def profile_readings(spark: SparkSession, folder: str) -> DataFrame:
     return profile(readings(spark, folder))
 
 
+def readings_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor values far outside the usual range of their own device, each reading once."""
+    df = readings(spark, folder).dropDuplicates(["reading_id"])
+    return find_outliers(df, "reading_id", DEVICE_COLUMN, ["temperature", "humidity", "battery_pct"])
+
+
 def readings_missing_counts_by_device(spark: SparkSession, folder: str) -> DataFrame:
     return missing_counts_by(readings(spark, folder), [DEVICE_COLUMN])
 
