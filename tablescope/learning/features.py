@@ -19,6 +19,8 @@ from tablescope.functions.naming import quoted
 
 #: Texts of a column are told apart by so many hash values.
 TEXT_BUCKETS = 64
+#: Larger sizes of a number, as logarithms, count as this one.
+MOST_SIZE = 50.0
 FEATURES = "__features"
 
 
@@ -55,7 +57,7 @@ def _expressions(column: Input) -> list[str]:
     endless = f"coalesce(abs({x}) = double('Infinity'), false)"
     missing = f"({x} IS NULL OR isnan({x}))"
     return [
-        f"CASE WHEN {endless} OR {missing} THEN 0D ELSE signum({x}) * ln(1 + abs({x})) END",
+        f"CASE WHEN {endless} OR {missing} THEN 0D ELSE signum({x}) * least(ln(1 + abs({x})), {MOST_SIZE}D) END",
         f"CAST({missing} AS DOUBLE)",
         f"CASE WHEN {endless} THEN signum({x}) ELSE 0D END",
     ]

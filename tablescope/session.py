@@ -43,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach. When it
-    is unset in a local session a fresh local folder is made and set; on a
+    is unset in a local session a fresh local folder is made and kept for the session; on a
     cluster that is an error, as other machines could not read such a folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
@@ -54,9 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context is None or not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tablescope-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        if context is not None:
-            context.setCheckpointDir(folder)
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

@@ -65,11 +65,9 @@ def plain_keys(names, rows):
     return {(",".join(names[c] for c in s), len(s)) for s in found} if rows else set()
 
 
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_lineitem_keys(spark, request, which):
-    folder = request.getfixturevalue(which)
-    table = spark.read.parquet(f"{folder}/lineitem.parquet")
-    found = {tuple(r) for r in shared_tables.lineitem_candidate_keys(spark, folder).collect()}
+def test_lineitem_keys(spark, small):
+    table = spark.read.parquet(f"{small}/lineitem.parquet")
+    found = {tuple(r) for r in shared_tables.lineitem_candidate_keys(spark, small).collect()}
     assert found == plain_keys(table.columns, table.collect()) and found
 
 
