@@ -86,6 +86,8 @@ def parse(texts: pa.Array, hasher: PrefixHash, strings: Strings) -> tuple[np.nda
     length, most = strings.length, strings.step
     offsets = strings.load(texts, hasher)
     starts = np.flatnonzero(np.arange(offsets[-1]) + length <= np.repeat(offsets[1:], np.diff(offsets)))
+    if not len(starts):
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     rolling = hasher.windows(strings.trigger)
     trigger = np.full(len(starts), -1)
     for one_in in reversed(strings.one_in):
@@ -108,7 +110,7 @@ def parse(texts: pa.Array, hasher: PrefixHash, strings: Strings) -> tuple[np.nda
 
 def phrases(docs: DataFrame, strings: Strings) -> DataFrame:
     """The phrases of all documents: doc_id, span (first start * 2**32 + last
-    start), core, and 32 bits of the hash of the stretch."""
+    start), core, and the hash of the stretch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = PrefixHash()
@@ -116,9 +118,9 @@ def phrases(docs: DataFrame, strings: Strings) -> DataFrame:
             for start, texts in text_chunks(batch.column(1)):
                 text, a, b, core, stretch = parse(texts, hasher, strings)
                 ids = batch.column(0).take(pa.array(text + start))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(a << 32 | b), pa.array(core.view(np.int64)), pa.array(stretch.astype(np.uint32).view(np.int32))], ["doc_id", "span", "core", "stretch"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(a << 32 | b), pa.array(core.view(np.int64)), pa.array(stretch.view(np.int64))], ["doc_id", "span", "core", "stretch"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, span bigint, core bigint, stretch int")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, span bigint, core bigint, stretch bigint")
 
 
 def _split(docs: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -192,8 +194,9 @@ def remove_repeated_passages(docs: DataFrame, as_text: bool = False, length: int
     kept = [c for c in docs.columns if c.lower() not in new]
     types = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
     spans = saved(repeated_spans(docs, strings).withColumnRenamed("spans", "_spans"), "repeated-spans")
-    rest = [F.col(f"`{c}`") for c in kept]
-    touched, untouched = _split(docs, spans)
+    rest = [f"_kept{i}" for i in range(len(kept))]  # a column may have any name
+    named = docs.select("doc_id", "text", *[F.col(f"`{c}`").alias(r) for c, r in zip(kept, rest)])
+    touched, untouched = _split(named, spans)
     none = F.lit(None).cast("array<bigint>").alias("_spans")
     rows = touched.join(spans, "doc_id", "left").select("text", "_spans", *rest).union(untouched.select("text", none, *rest))
     names = ["text", "n_bytes", "spans", *kept]

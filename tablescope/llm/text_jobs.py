@@ -47,18 +47,21 @@ def add_text_columns(
     return source.mapInArrow(run, schema)
 
 
-def fit_in_task(rows: DataFrame, fit: Callable[[pa.Table], Any]) -> Any:
+def fit_in_task(rows: DataFrame, fit: Callable[[Any], Any], take: Callable[[pa.RecordBatch], Any] | None = None) -> Any:
     """What ``fit`` makes of ``rows``, computed in one task.
 
+    ``fit`` gets a table of all rows or, with ``take``, a list of what that function made
+    of each batch as it arrived, so that the rows themselves need no memory.
+
     Only for samples with a stated bound: all rows meet in that task. The
     result, such as a model's weights, must be small enough for the driver and
     made of built-in types and numpy arrays.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = list(batches)
+        got = [take(b) for b in batches] if take else list(batches)
         if got:
-            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(pa.Table.from_batches(got)))])], ["model"])
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(got if take else pa.Table.from_batches(got)))])], ["model"])
 
     found = rows.repartition(1).mapInArrow(run, "model binary").collect()
     return pickle.loads(bytes(found[0].model)) if found else None

@@ -89,18 +89,24 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, most: int = TRAININ
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most ``most`` ids
 
-    def fit(table: pa.Table) -> dict:
-        table = table.sort_by("doc_id")
+    def take(batch: pa.RecordBatch) -> tuple[list, list, list[np.ndarray]]:
+        """Ids, labels and 32-bit feature sets; the texts are let go."""
         hasher, rows = WordHasher(), []
-        for _, part in text_chunks(table["text"]):
+        for _, part in text_chunks(batch.column(1)):
             at, owner = features(*hasher.words(part))
-            pairs = np.unique(owner << FEATURE_BITS | at)
+            pairs = np.sort(owner << FEATURE_BITS | at)
+            pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)]]
             ends = np.searchsorted(pairs >> FEATURE_BITS, np.arange(len(part) + 1))
-            rows += [pairs[a:b] & (2**FEATURE_BITS - 1) for a, b in zip(ends, ends[1:])]
-        order = np.random.default_rng(0).permutation(len(rows))
-        return vars(fit_ftrl([rows[i] for i in order], table["toxic"].to_numpy()[order]))
+            rows += [(pairs[a:b] & (2**FEATURE_BITS - 1)).astype(np.int32) for a, b in zip(ends, ends[1:])]
+        return batch.column(0).to_pylist(), batch.column(2).to_pylist(), rows
 
-    fitted = fit_in_task(texts, fit)
+    def fit(taken: list) -> dict:
+        ids, labels, rows = ([x for part in taken for x in part[i]] for i in range(3))
+        by_id = np.argsort(np.array(ids), kind="stable")
+        order = by_id[np.random.default_rng(0).permutation(len(rows))]
+        return vars(fit_ftrl([rows[i] for i in order], np.array(labels)[order]))
+
+    fitted = fit_in_task(texts.select("doc_id", "text", "toxic"), fit, take)
     return LinearModel(**fitted) if fitted else LinearModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
 
 

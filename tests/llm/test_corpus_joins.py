@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from tablescope.llm import repeated_passages
 from tablescope.llm.components import connected_components
 from tablescope.llm.ngram_join import near_duplicate_components
 from tablescope.llm.repeated_passages import LENGTH, remove_repeated_passages
@@ -103,3 +105,24 @@ def test_repeated_runs_are_found_in_scripts_without_spaces(spark):
 @pytest.mark.parametrize("as_text", [False, True])
 def test_empty_table_stays_empty(spark, as_text):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id bigint, text string"), as_text).isEmpty()
+
+
+def test_short_texts_and_clashing_columns_stay_as_they_are(spark):
+    rows = spark.createDataFrame([(1, "short", 7, "x", 1), (2, "short", 8, "y", 2), (3, None, 9, "z", 3)], "doc_id bigint, text string, _spans int, _value string, _kept0 int")
+    found = remove_repeated_passages(rows, as_text=True)
+    assert {(r.doc_id, r.text, r._spans, r._value, r._kept0) for r in found.collect()} == {(1, "short", 7, "x", 1), (2, "short", 8, "y", 2), (3, "", 9, "z", 3)}
+
+
+def test_texts_whose_hashes_differ_in_their_upper_half_only_are_not_repeated(spark, monkeypatch):
+    """A common passage just too short, in texts whose hashes are made to collide in 32 bits."""
+
+    class Halved(repeated_passages.PrefixHash):
+        def of(self, starts, ends):
+            return super().of(starts, ends) & np.uint64(0xFFFFFFFF00000000)
+
+    monkeypatch.setattr(repeated_passages, "PrefixHash", Halved)
+    r = random.Random(4)
+    word = lambda n: "".join(r.choices("abcdefgh", k=n))
+    common = word(380)
+    rows = spark.createDataFrame([(i, word(300) + common + word(300)) for i in range(40)], "doc_id bigint, text string")
+    assert all(row.n_bytes == 980 and not row.spans for row in remove_repeated_passages(rows).collect())
