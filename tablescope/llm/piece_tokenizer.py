@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tablescope.llm.text_jobs import add_text_columns
-from tablescope.llm.word_memory import WordMemory
+from tablescope.llm.word_memory import WordMemory, from_each
 
 SPACE = "▁"
 
@@ -144,7 +144,7 @@ class PieceModel:
     def encoder(self):
         """A function from a slice of texts to the ids of each, as little-endian
         32-bit integers between the begin and the end id."""
-        memory = WordMemory(b" ", self.encode_words)
+        memory = WordMemory(b" ", from_each(self.encode_words))
         begin, end = np.array([self.begin], "<u4").tobytes(), np.array([self.end], "<u4").tobytes()
         space = int(self.letters[ord(SPACE)])
 

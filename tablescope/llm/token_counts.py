@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tablescope.llm.text_jobs import add_text_columns
-from tablescope.llm.word_memory import WordMemory
+from tablescope.llm.word_memory import WordMemory, from_each
 
 SPACE = "▁"
 #: Trie nodes that a task keeps before it starts a new trie.
@@ -104,7 +104,7 @@ def count_tokens(docs: DataFrame, scores: dict[str, float], keep: list[str] | No
                 trie.restart()
             return [trie.insert(word).to_bytes(4, "little") for word in words]
 
-        memory = WordMemory(b" \t\n\v\f\r", learn)
+        memory = WordMemory(b" \t\n\v\f\r", from_each(learn))
 
         def run(texts: pa.Array) -> list[pa.Array]:
             counts, offsets = memory(texts)

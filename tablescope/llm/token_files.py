@@ -13,15 +13,18 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablescope.llm.text_jobs import add_text_columns, fit_in_task, saved
-from tablescope.llm.word_hashing import text_chunks
-from tablescope.llm.word_memory import WordMemory
+from tablescope.llm.word_hashing import text_bytes, text_chunks
+from tablescope.llm.word_memory import WordMemory, stretches
 
 BLOCK_BYTES = 4 << 20
 DICTIONARY_BYTES = 64 << 10
@@ -29,10 +32,6 @@ DICTIONARY_BYTES = 64 << 10
 DICTIONARY_DOCUMENTS = 2_000
 _COMPRESSION_LEVEL = 3
 
-_PUNCTUATION = ".,;:!?"
-#: Words without their punctuation that a task remembers.
-_STEMS = 1_000_000
-
 
 def word_encoder(tokenizer_json: str, end_id: int):
     """A function from a slice of texts to each one's ids and then ``end_id``,
@@ -51,43 +50,38 @@ def word_encoder(tokenizer_json: str, end_id: int):
     ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
     ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def encode_each(words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode_each(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(ids) for ids in found], np.int64)
 
-    def encode_letters(words: list[str]) -> list[bytes]:
+    def encode_letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found = []
         for first in range(0, len(words), 1000):
-            some = words[first : first + 1000]
-            ids = np.array(tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
-            ends = ((np.flatnonzero(ends_word[ids]) + 1) * 4).tolist()
-            flat = ids.tobytes()
-            found += [flat[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(some) else encode_each(some)
-        return found
-
-    stems: dict[str, bytes] = {}
-
-    def learn(words: list[str]) -> list[bytes]:
-        if len(stems) > _STEMS:
-            stems.clear()
-        parted, other = [], []
-        for i, word in enumerate(words):
-            stem = word.rstrip(_PUNCTUATION)
-            low = stem.lower()
-            # A capital whose lower case is a letter and a mark is left to the library with all of its word.
-            if low.isalpha():
-                parted.append((i, low if low.isascii() and stem.isascii() else stem, word[len(stem) :]))
-            else:
-                other.append(i)
-        new = list({stem for _, stem, _ in parted} - stems.keys())
-        stems.update(zip(new, encode_letters(new)))
-        tails = list({tail for *_, tail in parted})
-        after = dict(zip(tails, encode_each(tails)))
-        found = [b""] * len(words)
-        for i, stem, tail in parted:
-            found[i] = stems[stem] + after[tail]
-        for i, ids in zip(other, encode_each([words[i] for i in other])):
-            found[i] = ids
-        return found
+            some = words.slice(first, 1000)
+            ids = np.array(tokenizer.encode_batch_fast([" ".join(some.to_pylist())], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(ends_word[ids]) + 1
+            found.append((ids, np.diff(ends, prepend=0)) if len(ends) == len(some) else encode_each(some))
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    stems, tails = WordMemory(b"", encode_letters), WordMemory(b"", encode_each)
+
+    def learn(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        stem = pc.utf8_rtrim(words, punctuation)
+        # The one capital whose lower case is a letter and a mark is left to the library with all of its word.
+        parted = pc.and_not(pc.utf8_is_alpha(stem), pc.match_substring(stem, "İ"))
+        stem, is_parted = stem.filter(parted), parted.to_numpy(zero_copy_only=False)
+        data, offsets = text_bytes(words.filter(parted))
+        tail = stretches(data, offsets[:-1] + pc.binary_length(stem).to_numpy(), offsets[1:])
+        other, other_sizes = encode_each(words.filter(pc.invert(parted)))
+        (before, stem_ends), (after, tail_ends) = stems(pc.ascii_lower(stem)), tails(tail)
+        stem_sizes, tail_sizes = np.diff(stem_ends), np.diff(tail_ends)
+        sizes = np.empty(len(words), np.int64)
+        sizes[is_parted], sizes[~is_parted] = stem_sizes + tail_sizes, other_sizes
+        starts = np.cumsum(sizes) - sizes
+        ids = np.empty(sizes.sum(), np.uint32)
+        for own, own_sizes, to in [(before, stem_sizes, starts[is_parted]), (after, tail_sizes, starts[is_parted] + stem_sizes), (other, other_sizes, starts[~is_parted])]:
+            ids[np.arange(len(own)) + np.repeat(to - np.cumsum(own_sizes) + own_sizes, own_sizes)] = own
+        return ids, sizes
 
     memory = WordMemory(b" \t\n\v\f\r", learn)
     end = np.array([end_id], kind).tobytes()

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from tablescope.llm import decontamination, fingerprints, language_id, piece_tokenizer, token_counts, token_files, toxicity, url_filters
 
-ODD = [None, "", " ", "a", "  two  spaces ", "İstanbul, 日本語 😀\t\n", "▁ mark", "don't I'LL 12.5", "x" * 5000, "same text", "same text"]
+ODD = [None, "", " ", "a", "  two  spaces ", "İstanbul, 日本語 😀\t\n", "▁ mark", "don't I'LL 12.5", "x" * 5000, "same text", "same text", "don't can' l' 's a-b- (é_ _ a..b ,. ΑΣ."]
+# Two made-up words that any polynomial hash modulo 2**64 takes for one.
+ALIKE = ["".join(letters[i.bit_count() % 2] for i in range(1024)) for letters in ("ab", "ba")]
+ODD += [" ".join(ALIKE), ALIKE[1]]
 
 
 def docs(spark, texts, extra=()):
