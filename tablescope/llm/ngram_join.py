@@ -10,7 +10,9 @@ Texts with equal sets are one class and only their first document is joined.
 The join runs twice. First each shingle's documents are compared with one of
 them, the one that has the fewest rarer shingles. In a large group of near
 copies that links nearly all, without pairs between them. Then only those
-pairs are compared that the links found so far do not connect.
+pairs are compared that the links found so far do not connect, and of which the smaller
+set has the shingle early in its order. Pages that share a long footer have it late, so
+they form no pairs.
 """
 
 from __future__ import annotations
@@ -149,6 +151,12 @@ def _fits(own: str, other: str) -> Column:
     return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (n + m - 2 * shared <= _most_different(n, m))
 
 
+def _meets_early(own: str) -> Column:
+    """Whether a set can meet a linked one of its own size or larger at this place for
+    the first time: it lacks few of the other's shingles, so that happens within its first seventh."""
+    return F.col(f"{own}.at") * (100 + PERCENT) <= F.col(f"{own}.n") * (100 - PERCENT)
+
+
 def _verified(pairs: DataFrame, classes: DataFrame, parts: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose similarity reaches the threshold."""
     narrow = classes.select("doc_id", "n", "parity")
@@ -201,14 +209,15 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     labels = known.select(F.col("id"), F.col("component"))
     open_ = met.where("size > 2").select("shingle", "own").join(labels, F.col("own.doc_id") == F.col("id"), "left")
     open_ = open_.select("shingle", "own", F.coalesce("component", "own.doc_id").alias("component"))
-    apart = open_.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("shingle")
+    apart = open_.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.some(_meets_early("own")).alias("early"))
+    apart = apart.where("lo <> hi and early").select("shingle")
     parity = classes.select(F.col("doc_id").alias("id"), "parity")
     open_ = saved(open_.join(apart, "shingle", "left_semi").join(parity, F.col("own.doc_id") == F.col("id")).drop("id"), "open-postings")
-    one, other = open_.alias("x"), open_.alias("y")
-    apart = (F.col("x.own.doc_id") < F.col("y.own.doc_id")) & (F.col("x.component") != F.col("y.component"))
+    one, other = open_.where(_meets_early("own")).alias("x"), open_.alias("y")
+    apart = (F.struct("x.own.n", "x.own.doc_id") < F.struct("y.own.n", "y.own.doc_id")) & (F.col("x.component") != F.col("y.component"))
     possible = _fits("x.own", "y.own") & _likely(F.col("x.parity"), F.col("y.parity"), F.col("x.own.n"), F.col("y.own.n"))
     rest = one.join(other, (F.col("x.shingle") == F.col("y.shingle")) & apart & possible)
-    rest = rest.select(F.col("x.own.doc_id").alias("a"), F.col("y.own.doc_id").alias("b")).distinct()
+    rest = rest.select(F.least("x.own.doc_id", "y.own.doc_id").alias("a"), F.greatest("x.own.doc_id", "y.own.doc_id").alias("b")).distinct()
     rest = rest.join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     components = connected_components(links.union(_verified(rest, classes, parts)))
 

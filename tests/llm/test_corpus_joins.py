@@ -46,6 +46,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(texts)
 
 
+def test_near_duplicates_among_pages_with_one_footer(spark):
+    # Made-up pages: own words of many lengths before a footer that all pages share.
+    r = random.Random(5)
+    footer = " ".join(f"footer{i}" for i in range(160))
+    texts = [" ".join(f"own{r.randrange(10**6)}" for _ in range(n)) + " " + footer for n in (*range(8, 60, 2), *[40] * 20)]
+    texts += [t.replace("own", f"new{i}", 1 + i % 4) for i, t in enumerate(texts) if i % 3 == 0]
+    found = near_duplicate_components(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(texts)
+
+
 def test_no_documents_have_no_components(spark):
     assert near_duplicate_components(spark.createDataFrame([], "doc_id bigint, text string")).isEmpty()
 
