@@ -112,7 +112,8 @@ def parse_csv(spark: SparkSession, path: str | list[str], glob: str | None = Non
 
     ``row_no`` counts from 0, the header, in file order. ``valid`` is false for
     bytes that are not UTF-8; ``open`` is true for a last record whose quote is
-    never closed. Files without a header record give no rows. The records are
+    never closed. Such a quote takes in the rest of its file, so ``record`` is then the first
+    line alone, and the file's length does not matter. Files without a header record give no rows. The records are
     written once to the shared folder and read from there.
     """
     part = ["filename", "part"]
@@ -128,7 +129,9 @@ def parse_csv(spark: SparkSession, path: str | list[str], glob: str | None = Non
     parts = _open_before(parts, ["filename"], "part").withColumnRenamed("outside", "starts_open")
     count = F.when(F.col("starts_open"), F.col("records_inside")).otherwise(F.col("records_outside"))
     earlier = Window.partitionBy("filename").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select(*part, "starts_open", F.coalesce(F.sum(count).over(earlier), F.lit(0)).alias("earlier"))
+    parts = parts.withColumn("earlier", F.coalesce(F.sum(count).over(earlier), F.lit(0)))
+    last = F.max_by(F.when(_after("starts_open"), F.col("earlier") + count - 1), "part").over(Window.partitionBy("filename"))
+    parts = parts.select(*part, "starts_open", "earlier", last.alias("open_row"))
 
     placed = lines.join(parts, part).select(
         *part,
@@ -140,8 +143,10 @@ def parse_csv(spark: SparkSession, path: str | list[str], glob: str | None = Non
         "from_inside",
         F.when(F.col("starts_open"), F.col("inside")).otherwise(F.col("outside")).alias("continues"),
         (F.col("earlier") + F.when(F.col("starts_open"), F.col("records_inside")).otherwise(F.col("records_outside")) - 1).alias("row_no"),
+        "open_row",
     )
-    pieces = F.sort_array(F.collect_list(F.struct("part", "line_no", "line")))
+    gathered = ~F.col("continues") | ~F.col("row_no").eqNullSafe(F.col("open_row"))
+    pieces = F.sort_array(F.collect_list(F.when(gathered, F.struct("part", "line_no", "line"))))
     records = (
         placed.where("continues or filled")
         .groupBy("filename", "row_no")
@@ -168,9 +173,10 @@ def scan_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     Cells go to their column by the header of their own file. Columns stand in
     the order of the first file's header, followed by those that only other files have;
     a cell that a record or a file lacks is null. Cells beyond the header are
-    left out; ``find_malformed_rows`` lists their records.
+    left out, and so is a last record whose quote is never closed;
+    ``find_malformed_rows`` lists both kinds of records.
     """
-    records = parse_csv(spark, path)
+    records = parse_csv(spark, path).where("not open")
     headers = records.where("row_no = 0").select("filename", unique_names("fields").alias("names"))
     found = headers.select("filename", F.posexplode("names").alias("position", "name"))
     first = found.groupBy("name").agg(F.min(F.struct("filename", "position")).alias("first"))
@@ -186,11 +192,12 @@ def scan_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def find_malformed_rows(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """(filename, row_no, record, expected_fields, found_fields): data records with
-    more fields than the header of their file."""
+    more fields than the header of their file, and last records whose quote is
+    never closed, with their first line and no number of fields."""
     records = parse_csv(spark, path)
     widths = records.where("row_no = 0").select("filename", F.size("fields").alias("expected_fields"))
-    data = records.where("row_no > 0").withColumn("found_fields", F.size("fields")).join(widths, "filename")
-    return data.where("found_fields > expected_fields").select("filename", "row_no", "record", "expected_fields", "found_fields")
+    data = records.where("row_no > 0").withColumn("found_fields", F.when(~F.col("open"), F.size("fields"))).join(widths, "filename")
+    return data.where("open or found_fields > expected_fields").select("filename", "row_no", "record", "expected_fields", "found_fields")
 
 
 def write_csv_folder(df: DataFrame, path: str, split_by: str | None = None) -> None:

@@ -1,4 +1,5 @@
 from tablescope.operators.profile import profile
+from tablescope.plans.files import profile_files
 from tablescope.sources.csv_files import find_malformed_rows, parse_csv, scan_csv, write_csv_folder
 from tablescope.sources.uploads import csv_records
 
@@ -49,6 +50,19 @@ def test_records_cut_into_parts(spark, tmp_path):
     assert got == list(enumerate(csv_records(text)))
 
 
+def test_open_quote_does_not_gather_its_file(spark, tmp_path):
+    # Made-up files: one with a quote that nothing closes, one whose header has such a quote, and a good one.
+    (tmp_path / "bad.csv").write_text('a,b\n1,"x\ny"\n2,"z\n' + "3,4\n" * 50_000)
+    (tmp_path / "head.csv").write_text('a,"b\n' + "3,4\n" * 1_000)
+    (tmp_path / "good.csv").write_text("a,b\n5,6\n")
+    records = parse_csv(spark, str(tmp_path))
+    assert max(len(r.record) for r in records.collect()) == len('1,"x\ny"')
+    assert sorted(map(tuple, scan_csv(spark, str(tmp_path)).collect())) == [("1", "x\ny"), ("5", "6")]
+    assert [tuple(r)[1:] for r in find_malformed_rows(spark, str(tmp_path)).collect()] == [(2, '2,"z', 2, None)]
+    outcomes = {r.filename.rsplit("/", 1)[1]: (r.success, r.error is None) for r in profile_files(spark, str(tmp_path)).collect()}
+    assert outcomes == {"bad.csv": (False, False), "head.csv": (False, False), "good.csv": (True, True)}
+
+
 def test_csv_folder_round_trip(spark, small):
     from tablescope.plans.export import export_rows
     from tablescope.session import new_output_path
