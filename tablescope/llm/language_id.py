@@ -123,9 +123,13 @@ def train_language_model(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> Byt
     smallest hash of their id outside the held-out fifth, and from at most
     ``TRAINING_WINDOWS`` windows of each, spread over its whole text.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & training_part())
+    labelled = docs.where(F.col("lang").isNotNull() & training_part()).select("doc_id", "lang")
+    # Only ids with a low hash are ranked, about twice as many as needed, so that few rows meet in a language's task.
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("_size"))
+    place = (F.xxhash64("doc_id").cast("double") + 2.0**63) / 2.0**64
+    low = labelled.join(F.broadcast(sizes), "lang").where(place * F.col("_size") <= 2 * most + 100)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= most)
+    chosen = low.select("doc_id", "lang").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= most)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def fit(table: pa.Table) -> dict:

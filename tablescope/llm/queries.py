@@ -25,8 +25,8 @@ def tokenizer_file(name: str) -> str:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Pre-tokens and unigram tokens of every document."""
-    scores = token_counts.zipf_scores(token_counts.read_pieces(tokenizer_file("piece_bpe_32k.model")))
-    return token_counts.count_tokens(read_table(spark, folder, "documents"), scores, keep=["doc_id"])
+    docs = read_table(spark, folder, "documents")
+    return token_counts.count_tokens(docs, token_counts.learn_scores(docs, tokenizer_file("piece_bpe_32k.model")), keep=["doc_id"])
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,44 +7,59 @@ a trie. Each trie node keeps the best score of the text from the root to it,
 so the forward pass runs once for every shared prefix, and the node where a
 pre-token ends keeps its number of tokens.
 
-Piece probabilities follow from the vocabulary's order alone, by Zipf's law:
-the piece at rank r has a probability proportional to 1 / r. Characters
-outside the vocabulary count one token for each UTF-8 byte.
+Piece probabilities come from how often the vocabulary's own merges use each
+piece in all texts. Characters outside the vocabulary count one token for each UTF-8 byte.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tablescope.llm.piece_tokenizer import PieceModel
 from tablescope.llm.text_jobs import add_text_columns
+from tablescope.llm.word_hashing import text_chunks
 from tablescope.llm.word_memory import WordMemory, from_each
 
 SPACE = "▁"
 #: Trie nodes that a task keeps before it starts a new trie.
 TRIE_NODES = 2_000_000
 #: What a byte outside the vocabulary adds to the score; any piece adds more.
-_BYTE_SCORE = -30.0
+_BYTE_SCORE = -50.0
 #: Taken off each piece's score, so that of equally probable splits the shorter one is best.
 _TIE = 1e-9
 
 
-def zipf_scores(pieces: list[str]) -> dict[str, float]:
-    """Log-probabilities of ``pieces``, listed from the most frequent on."""
-    total = math.log(sum(1 / r for r in range(1, len(pieces) + 1)))
-    return {piece: -math.log(r) - total for r, piece in reversed(list(enumerate(pieces, 1)))}
+def learn_scores(docs: DataFrame, path: str) -> dict[str, float]:
+    """Log-probabilities of the text pieces of the SentencePiece model file at
+    ``path``, from their counts over every whole text of ``docs``.
 
-
-def read_pieces(path: str) -> list[str]:
-    """The text pieces of a SentencePiece model file in the order of their ids."""
+    Each piece counts once more than it occurs, so one that no text uses still has a
+    score. A task reports one number for each piece, and the sums are as many as the pieces.
+    """
     from sentencepiece import SentencePieceProcessor
 
-    model = SentencePieceProcessor(model_file=path)
-    special = lambda i: model.is_control(i) or model.is_byte(i) or model.is_unknown(i)
-    return [model.id_to_piece(i) for i in range(model.get_piece_size()) if not special(i)]
+    library, model = SentencePieceProcessor(model_file=path), PieceModel.load(path)
+    size = library.get_piece_size()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, counts = model.encoder(), np.zeros(size, np.int64)
+        for batch in batches:
+            for _, texts in text_chunks(batch.column(0)):
+                counts += np.bincount(np.frombuffer(b"".join(encode(texts)), "<u4"), minlength=size)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["piece", "n"])
+
+    counts = np.ones(size)
+    for row in docs.select(F.col("text").cast("string")).mapInArrow(count, "piece bigint, n bigint").groupBy("piece").agg(F.sum("n").alias("n")).collect():
+        counts[row.piece] += row.n
+    texts = [i for i in range(size) if not (library.is_control(i) or library.is_byte(i) or library.is_unknown(i))]
+    scores = np.log(counts / counts[texts].sum())
+    return {library.id_to_piece(i): float(scores[i]) for i in texts}
 
 
 class CountingTrie:

@@ -1,8 +1,10 @@
 """Operators that add columns to texts, on small made-up rows with odd ones among them."""
 
+import math
 import os
 import random
 import zlib
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -62,13 +64,13 @@ def test_token_files_return_the_library_ids_in_order(spark, tmp_path):
 
 
 def test_token_counts_equal_a_plain_forward_pass(spark):
-    scores = token_counts.zipf_scores(["▁", "a", "b", "c", "ab", "abc", "▁a", "bc", "cab"])
+    scores = {piece: -math.log(20 * rank) for rank, piece in enumerate(["▁", "a", "b", "c", "ab", "abc", "▁a", "bc", "cab"], 1)}
 
     def count(word):
         best = [(0.0, 0)]
         for end in range(1, len(word) + 1):
             size = len(word[end - 1].encode())
-            ways = [(best[-1][0] - 30.0 * size, best[-1][1] - size)]
+            ways = [(best[-1][0] - 50.0 * size, best[-1][1] - size)]
             ways += [(best[i][0] + scores[word[i:end]], best[i][1] - 1) for i in range(end) if word[i:end] in scores]
             best.append(max(ways))
         return -best[-1][1]
@@ -80,6 +82,19 @@ def test_token_counts_equal_a_plain_forward_pass(spark):
         assert row.score == "kept"
 
 
+def test_piece_scores_follow_counts_over_all_texts(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    texts, path = [*ODD, *["the tea and the eel"] * 30], tokenizer("piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
+    used = Counter(library.id_to_piece(i) for t in texts for i in library.encode(t or ""))
+    scores = token_counts.learn_scores(docs(spark, texts).repartition(3), path)
+    total = sum(used[piece] + 1 for piece in scores)
+    assert scores == pytest.approx({piece: math.log((used[piece] + 1) / total) for piece in scores})
+    assert scores["▁the"] > scores["▁tea"] > scores["▁cat"]
+    assert not token_counts.learn_scores(docs(spark, []), path).keys() - scores.keys()
+
+
 def test_contained_items_are_found_in_long_texts_in_any_number_of_blocks(spark):
     items = [" ".join(words(100 + i, n)) for i, n in enumerate([6, 9, 20, 40, 70, 3])]
     filler = " ".join(words(1, 3000))
