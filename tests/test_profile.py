@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablescope.operators.duplicates import duplicate_count
-from tablescope.operators.grouped import record_profiles, table_records
+from tablescope.operators.grouped import cell_evidence, column_table, record_profiles, repeats, summarize_columns, table_records
 from tablescope.operators.memory import column_memory, table_memory_kb
 from tablescope.operators.missing import missing_counts
 from tablescope.operators.profile import profile
@@ -100,6 +100,21 @@ def test_whole_table_profile_equals_one_group(spark, small):
     assert grouped == whole
 
 
+def test_records_stay_where_they_are(spark, tmp_path, capsys):
+    """The small file holds wide rows: the labels go to them, not they to the labels."""
+    wide = spark.range(3000).select((F.col("id") % 300).cast("string").alias("g"), *[F.lit("7").alias(f"c{i}") for i in range(60)])
+    wide.write.parquet(f"{tmp_path}/wide")
+    df = spark.read.parquet(f"{tmp_path}/wide")
+    records = table_records(df, ["g"], [F.col(c) for c in df.columns[1:]])
+    headers = df.select("g").distinct().select("g", F.array(*[F.lit(c) for c in df.columns[1:]]).alias("names"))
+    summary = summarize_columns(column_table(headers, cell_evidence(records, ["g"]), ["g"]), ["g"]).checkpoint()
+    counted = repeats(records, summary, ["g"])
+    counted.explain()
+    plan = capsys.readouterr().out
+    assert "Inner, BuildRight" in plan and "BuildLeft" not in plan
+    assert {(r["rows"], r["duplicates"]) for r in counted.collect()} == {(10, 9)}
+
+
 def test_profile_laws(spark, small):
     df = export.export_rows(spark, small)
     base = as_dict(profile(df, "all").first())
