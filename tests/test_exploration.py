@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tablescope.operators.joinable import find_joinable_columns
-from tablescope.operators.keys import find_candidate_keys, smallest_hits
+from tablescope.operators.keys import close_rows, find_candidate_keys, smallest_hits
 from tablescope.plans import export, readings, shared_tables, upload_drift
 from tablescope.plans import uploads as U
 from tests import brute_force as bf
@@ -71,6 +71,11 @@ def test_lineitem_keys(spark, small):
     assert found == plain_keys(table.columns, table.collect()) and found
 
 
+def test_only_rows_that_agree_in_a_part_are_tested_further(spark):
+    rows = spark.createDataFrame([(i, i % 7, 0) for i in range(500)] * 2 + [(3, 3, 1)], "a long, b long, c long")
+    assert sorted(map(tuple, close_rows(rows, ["a", "b", "c"], frozenset([0])).collect())) == [(3, 3, 0), (3, 3, 1)]
+
+
 def test_keys_of_random_tables(spark):
     rng = np.random.default_rng(11)
     for most in (2, 3, 6):
