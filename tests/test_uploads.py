@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tablescope.plans import uploads as U
 from tablescope.plans.upload_tables import ingest_tables
 from tablescope.session import new_output_path
+from tablescope.sources import uploads as upload_source
 from tablescope.sources.uploads import parse_csv_bytes
 from tests import brute_force as bf
 
@@ -262,3 +264,11 @@ def test_latest_and_daily_follow_outcomes(spark, odd):
         per_day[day] = (u + 1, s + r["success"], f + (not r["success"]), t + (r["rows"] if r["success"] else 0))
     daily = {r["day"]: (r["uploads"], r["succeeded"], r["failed"], r["total_rows"]) for r in U.upload_outcomes_daily(spark, odd).collect()}
     assert daily == per_day
+
+
+def test_records_are_handed_over_after_a_bounded_part_of_the_files():
+    content = b"a,b\n" + b"1,2\n" * 50_000
+    n = 40
+    columns = [pa.array(range(n)), pa.array(["f.csv"] * n), pa.array([0] * n), pa.array([content] * n, pa.binary())]
+    got = [len(b) for b in upload_source._tokenize(iter([pa.RecordBatch.from_arrays(columns, ["file_id", "filename", "received_at", "content"])]))]
+    assert sum(got) == n * 50_001 and max(got) <= upload_source.ROWS_PER_BATCH
