@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from tablescope.functions.naming import col
 from tablescope.learning.features import FEATURES, Input, inputs, preparation
 from tablescope.operators.ranks import with_rank
-from tablescope.session import new_output_path
+from tablescope.session import materialize, new_output_path
 
 LABEL, PROBABILITY = "__label", "__probability"
 #: In the order in which equally good ones are chosen.
 CANDIDATES = ("constant", "linear", "trees")
 #: Probabilities are limited to so far from 0 and 1 before they are judged.
 CLOSEST = 1e-6
+#: A task of a fit holds about so many rows: trees keep each as some 2 kB of numbers.
+TASK_ROWS = 100_000
 
 _OUTPUT = {"featuresCol": FEATURES, "labelCol": LABEL, "probabilityCol": PROBABILITY, "rawPredictionCol": "__raw", "predictionCol": "__prediction"}
 
@@ -69,6 +71,14 @@ def _counts(labelled: DataFrame) -> tuple[int, float | None]:
     return n, share
 
 
+def in_tasks(features: DataFrame, rows: int) -> DataFrame:
+    """``features``, saved in parts of about ``TASK_ROWS`` if its ``rows`` are more.
+
+    Files hold features in little room, so Spark would read millions of rows in one task."""
+    tasks = math.ceil(rows / TASK_ROWS)
+    return features if tasks <= 1 else materialize(features.repartition(tasks))
+
+
 def fit_classifier(df: DataFrame, label: str, candidate: str = "linear") -> Classifier:
     """Learns ``label`` from the other columns of the rows where it is 0 or 1, and
     saves the model under the shared folder.
@@ -86,7 +96,7 @@ def fit_classifier(df: DataFrame, label: str, candidate: str = "linear") -> Clas
     else:
         rows = new_output_path(df.sparkSession, "features")
         prepare.transform(labelled).select(FEATURES, LABEL).write.parquet(rows)  # read in every pass of the fit
-        fitted = estimator(candidate).fit(df.sparkSession.read.parquet(rows))
+        fitted = estimator(candidate).fit(in_tasks(df.sparkSession.read.parquet(rows), n))
     PipelineModel([*prepare.stages, fitted]).save(path)
     return Classifier(path, columns)
 
@@ -107,7 +117,8 @@ def cross_validate(df: DataFrame, label: str, group: str, folds: int = 5) -> Dat
     prepare = preparation(df, inputs(df, {label}))
     prepare.transform(rows).select(FEATURES, LABEL, "fold").write.parquet(f"{path}/features")
     features = spark.read.parquet(f"{path}/features")
-    _, share = _counts(features)
+    n, share = _counts(features)
+    features = in_tasks(features, n)
     for candidate in CANDIDATES:
         for fold in range(folds):
             others, own = features.where(F.col("fold") != fold), features.where(F.col("fold") == fold)

@@ -5,7 +5,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tablescope.learning import classifier
 from tablescope.learning.classifier import compare_candidates, cross_validate, explain_scores, fit_classifier
 from tablescope.plans import churn
 
@@ -75,3 +77,10 @@ def test_churn_scores_of_the_export(spark, request, which):
     assert abs(np.mean([r.probability for r in known]) - share) < 0.02
     loss = -np.mean([math.log(r.probability if r.churned else 1 - r.probability) for r in known])
     assert loss <= 1.01 * -(share * math.log(share) + (1 - share) * math.log(1 - share))
+
+
+def test_a_fit_reads_few_rows_in_each_task(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "TASK_ROWS", 100)
+    rows = spark.range(1000).coalesce(1)
+    parts = classifier.in_tasks(rows, 1000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 1000 and max(r["count"] for r in parts) < 200
