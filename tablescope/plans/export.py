@@ -34,7 +34,7 @@ from tablescope.plans.sqltext import (
     typed_text,
 )
 from tablescope.session import new_output_path
-from tablescope.sources.csv_files import find_malformed_rows, scan_csv, write_csv_folder
+from tablescope.sources.csv_files import find_malformed_rows, parse_csv, scan_csv, write_csv_folder
 from tablescope.sources.tables import read_table
 
 TABLE = "export_rows"
@@ -165,9 +165,10 @@ def profile_export_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     file), reads the folder back as text, checks record widths, and profiles it."""
     path = new_output_path(spark, "export_csv")
     write_csv_folder(export_rows(spark, folder), path, FILE_COLUMN)
-    if find_malformed_rows(spark, path).take(1):
+    records = parse_csv(spark, path)
+    if find_malformed_rows(spark, path, records).take(1):
         raise ValueError(f"{path} has records with more fields than the header")
-    return profile(scan_csv(spark, path), "all")
+    return profile(scan_csv(spark, path, records), "all")
 
 
 # ---------------------------------------------------------------------------

@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescope.functions.naming import unique_header_names
-from tablescope.session import new_output_path
+from tablescope.session import materialize, new_output_path
+
+#: Facts about the headers of all files go to every task up to so many bytes in all.
+BROADCAST_BYTES = 32 << 20
 
 # Possessive repeats never give a quote back, so a field that is still open at
 # the end of the text is told from a closed one.
@@ -167,7 +170,14 @@ def unique_names(headers: pd.Series) -> pd.Series:
     return headers.map(unique_header_names)
 
 
-def scan_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def _with_header_facts(data: DataFrame, facts: DataFrame, fields: int = 1) -> DataFrame:
+    """``data`` with the ``facts`` about the header of each row's file: one saved row for a
+    file, with about so many numbers. Records stay where they are, unless there are very many files."""
+    size = facts.count() * (200 + 8 * fields)
+    return data.join(facts.hint("broadcast" if size <= BROADCAST_BYTES else "merge"), "filename")
+
+
+def scan_csv(spark: SparkSession, path: str | list[str], records: DataFrame | None = None) -> DataFrame:
     """Every data record of the CSV files at ``path`` as text columns with unique names.
 
     Cells go to their column by the header of their own file. Columns stand in
@@ -175,9 +185,11 @@ def scan_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     a cell that a record or a file lacks is null. Cells beyond the header are
     left out, and so is a last record whose quote is never closed;
     ``find_malformed_rows`` lists both kinds of records.
+
+    ``records`` is ``parse_csv(spark, path)`` when the caller already has it.
     """
-    records = parse_csv(spark, path).where("not open")
-    headers = records.where("row_no = 0").select("filename", unique_names("fields").alias("names"))
+    records = (parse_csv(spark, path) if records is None else records).where("not open")
+    headers = materialize(records.where("row_no = 0").select("filename", unique_names("fields").alias("names")))
     found = headers.select("filename", F.posexplode("names").alias("position", "name"))
     first = found.groupBy("name").agg(F.min(F.struct("filename", "position")).alias("first"))
     columns = [r["name"] for r in first.orderBy("first").select("name").collect()]
@@ -186,18 +198,19 @@ def scan_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     wanted = F.array(*[F.lit(c) for c in columns])
     places = headers.select("filename", F.transform(wanted, lambda c: F.array_position("names", c).cast("int")).alias("places"))
     # Place 0 means that the file lacks the column; get() gives null for -1.
-    data = records.where("row_no > 0").join(places, "filename")
+    data = _with_header_facts(records.where("row_no > 0"), places, len(columns))
     return data.select(*[F.get("fields", F.col("places")[i] - 1).alias(c) for i, c in enumerate(columns)])
 
 
-def find_malformed_rows(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def find_malformed_rows(spark: SparkSession, path: str | list[str], records: DataFrame | None = None) -> DataFrame:
     """(filename, row_no, record, expected_fields, found_fields): data records with
     more fields than the header of their file, and last records whose quote is
-    never closed, with their first line and no number of fields."""
-    records = parse_csv(spark, path)
-    widths = records.where("row_no = 0").select("filename", F.size("fields").alias("expected_fields"))
-    data = records.where("row_no > 0").withColumn("found_fields", F.when(~F.col("open"), F.size("fields"))).join(widths, "filename")
-    return data.where("open or found_fields > expected_fields").select("filename", "row_no", "record", "expected_fields", "found_fields")
+    never closed, with their first line and no number of fields. ``records`` is
+    ``parse_csv(spark, path)`` when the caller already has it."""
+    records = parse_csv(spark, path) if records is None else records
+    widths = materialize(records.where("row_no = 0").select("filename", F.size("fields").alias("expected_fields")))
+    data = records.where("row_no > 0").withColumn("found_fields", F.when(~F.col("open"), F.size("fields")))
+    return _with_header_facts(data, widths).where("open or found_fields > expected_fields").select("filename", "row_no", "record", "expected_fields", "found_fields")
 
 
 def write_csv_folder(df: DataFrame, path: str, split_by: str | None = None) -> None:

@@ -1,5 +1,12 @@
+from pathlib import Path
+
+import pytest
+
 from tablescope.operators.profile import profile
+from tablescope.plans.export import profile_export, profile_export_csv_folder
 from tablescope.plans.files import profile_files
+from tablescope.session import shared_folder
+from tablescope.sources import csv_files
 from tablescope.sources.csv_files import find_malformed_rows, parse_csv, scan_csv, write_csv_folder
 from tablescope.sources.uploads import csv_records
 
@@ -74,3 +81,15 @@ def test_csv_folder_round_trip(spark, small):
     back = scan_csv(spark, path)
     assert back.columns == df.columns
     assert profile(back, "all").first().asDict() == profile(df, "all").first().asDict()
+
+
+@pytest.mark.parametrize("most", [0, csv_files.BROADCAST_BYTES])
+def test_profiled_csv_folder_is_parsed_once(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(csv_files, "BROADCAST_BYTES", most)
+    # Made-up export rows of two files, one row repeated.
+    rows = [("a.csv", "1", "x, y"), ("a.csv", "1", "x, y"), ("b.csv", None, 'say "hi"')]
+    spark.createDataFrame(rows, "source_file string, age string, notes string").write.parquet(f"{tmp_path}/export_rows.parquet")
+    parsed = lambda: set(Path(shared_folder(spark).removeprefix("file:")).glob("csv_records-*"))
+    before = parsed()
+    assert profile_export_csv_folder(spark, str(tmp_path)).first() == profile_export(spark, str(tmp_path)).first()
+    assert len(parsed() - before) == 1
