@@ -1,3 +1,5 @@
+import re
+
 from pyspark.sql import functions as F
 
 from tablescope.operators.approx import approx_duplicate_count, approx_missing_share
@@ -24,6 +26,13 @@ def test_flag_duplicates_keeps_first_by_order(spark):
     assert got == {1: False, 2: True, 3: True, 4: False}
 
 
+def test_flag_duplicates_shuffles_compared_columns_once(spark, odd):
+    plan = flag_duplicates(readings.readings(spark, odd))._jdf.queryExecution().executedPlan().toString()
+    joins = re.findall(r"SortMergeJoin \[(\w+)#\d+L\], \[(\w+)#\d+L\]", plan)
+    assert joins == [("__row_id", "__first_id")]
+    assert len(re.findall(r"Exchange hashpartitioning\(__k0#", plan)) == 1
+
+
 def test_dedupe_matches_count(spark, odd):
     typed = export.typed_export(spark, odd)
     counts = duplicate_count(typed).first()
