profile_export_csv_folder: read file headers once, pass over narrow records in the width check

Symptom: after parsing a CSV folder, its saved records were read five times: twice for the headers, once for the check of record widths and twice for the profile.
Evidence: 4,999,008 rows read for an export of 624,000 rows; both header reads and the width check were whole scans.
Fix: headers are read and named once, and both steps use them. Each saved record has its number of fields, so the width check filters on it while reading and skips parts of the files without a record wider than the narrowest header.
Effect: at 1 GB of input CPU 1111 -> 1114 s, shuffle 3.23 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 3.69 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 285 -> 252 MB; at 6 GB of input CPU 4831 -> 4575 s, shuffle 19.34 -> 19.34 GB, spill 0.17 -> 0.14 GB, read 33.53 -> 22.80 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1184 -> 1129 s, shuffle 3.23 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 3.59 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -34,7 +34,7 @@ from tablescope.plans.sqltext import (
     typed_text,
 )
 from tablescope.session import new_output_path
-from tablescope.sources.csv_files import find_malformed_rows, parse_csv, scan_csv, write_csv_folder
+from tablescope.sources.csv_files import file_headers, find_malformed_rows, parse_csv, scan_csv, write_csv_folder
 from tablescope.sources.tables import read_table
 
 TABLE = "export_rows"
@@ -166,9 +166,10 @@ def profile_export_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     path = new_output_path(spark, "export_csv")
     write_csv_folder(export_rows(spark, folder), path, FILE_COLUMN)
     records = parse_csv(spark, path)
-    if find_malformed_rows(spark, path, records).take(1):
+    headers = file_headers(records)
+    if find_malformed_rows(spark, path, records, headers).take(1):
         raise ValueError(f"{path} has records with more fields than the header")
-    return profile(scan_csv(spark, path, records), "all")
+    return profile(scan_csv(spark, path, records, headers), "all")
 
 
 # ---------------------------------------------------------------------------

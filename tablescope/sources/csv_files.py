@@ -111,13 +111,13 @@ def _split_fields(record: Column) -> Column:
 
 
 def parse_csv(spark: SparkSession, path: str | list[str], glob: str | None = None) -> DataFrame:
-    """(filename, row_no, record, valid, open, fields) of every record of the files at ``path``.
+    """(filename, row_no, record, valid, open, fields, found_fields) of every record of the files at ``path``.
 
     ``row_no`` counts from 0, the header, in file order. ``valid`` is false for
     bytes that are not UTF-8; ``open`` is true for a last record whose quote is
     never closed. Such a quote takes in the rest of its file, so ``record`` is then the first
-    line alone, and the file's length does not matter. Files without a header record give no rows. The records are
-    written once to the shared folder and read from there.
+    line alone, and the file's length does not matter; it has no ``found_fields``. Files without a header record
+    give no rows. The records are written once to the shared folder and read from there.
     """
     part = ["filename", "part"]
     lines = _open_before(_lines(spark, path, glob), part, "line_no")
@@ -160,7 +160,8 @@ def parse_csv(spark: SparkSession, path: str | list[str], glob: str | None = Non
         )
     )
     out = new_output_path(spark, "csv_records")
-    records.withColumn("fields", _split_fields(F.col("record"))).write.parquet(out)
+    split = records.withColumn("fields", _split_fields(F.col("record")))
+    split.withColumn("found_fields", F.when(~F.col("open"), F.size("fields"))).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -170,6 +171,13 @@ def unique_names(headers: pd.Series) -> pd.Series:
     return headers.map(unique_header_names)
 
 
+def file_headers(records: DataFrame) -> DataFrame:
+    """(filename, open, expected_fields, names) of each file's header among ``records``
+    of ``parse_csv``. The headers are few, so they are brought together and saved."""
+    headers = records.where("row_no = 0").select("filename", "open", "fields").hint("rebalance")
+    return materialize(headers.select("filename", "open", F.size("fields").alias("expected_fields"), unique_names("fields").alias("names")))
+
+
 def _with_header_facts(data: DataFrame, facts: DataFrame, fields: int = 1) -> DataFrame:
     """``data`` with the ``facts`` about the header of each row's file: one saved row for a
     file, with about so many numbers. Records stay where they are, unless there are very many files."""
@@ -177,7 +185,9 @@ def _with_header_facts(data: DataFrame, facts: DataFrame, fields: int = 1) -> Da
     return data.join(facts.hint("broadcast" if size <= BROADCAST_BYTES else "merge"), "filename")
 
 
-def scan_csv(spark: SparkSession, path: str | list[str], records: DataFrame | None = None) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str | list[str], records: DataFrame | None = None, headers: DataFrame | None = None
+) -> DataFrame:
     """Every data record of the CSV files at ``path`` as text columns with unique names.
 
     Cells go to their column by the header of their own file. Columns stand in
@@ -186,10 +196,11 @@ def scan_csv(spark: SparkSession, path: str | list[str], records: DataFrame | No
     left out, and so is a last record whose quote is never closed;
     ``find_malformed_rows`` lists both kinds of records.
 
-    ``records`` is ``parse_csv(spark, path)`` when the caller already has it.
+    ``records`` is ``parse_csv(spark, path)`` and ``headers`` is ``file_headers(records)``
+    when the caller already has them.
     """
-    records = (parse_csv(spark, path) if records is None else records).where("not open")
-    headers = materialize(records.where("row_no = 0").select("filename", unique_names("fields").alias("names")))
+    records = parse_csv(spark, path) if records is None else records
+    headers = (file_headers(records) if headers is None else headers).where("not open")
     found = headers.select("filename", F.posexplode("names").alias("position", "name"))
     first = found.groupBy("name").agg(F.min(F.struct("filename", "position")).alias("first"))
     columns = [r["name"] for r in first.orderBy("first").select("name").collect()]
@@ -198,18 +209,27 @@ def scan_csv(spark: SparkSession, path: str | list[str], records: DataFrame | No
     wanted = F.array(*[F.lit(c) for c in columns])
     places = headers.select("filename", F.transform(wanted, lambda c: F.array_position("names", c).cast("int")).alias("places"))
     # Place 0 means that the file lacks the column; get() gives null for -1.
-    data = _with_header_facts(records.where("row_no > 0"), places, len(columns))
+    data = _with_header_facts(records.where("row_no > 0 and not open"), places, len(columns))
     return data.select(*[F.get("fields", F.col("places")[i] - 1).alias(c) for i, c in enumerate(columns)])
 
 
-def find_malformed_rows(spark: SparkSession, path: str | list[str], records: DataFrame | None = None) -> DataFrame:
+def find_malformed_rows(
+    spark: SparkSession, path: str | list[str], records: DataFrame | None = None, headers: DataFrame | None = None
+) -> DataFrame:
     """(filename, row_no, record, expected_fields, found_fields): data records with
     more fields than the header of their file, and last records whose quote is
-    never closed, with their first line and no number of fields. ``records`` is
-    ``parse_csv(spark, path)`` when the caller already has it."""
+    never closed, with their first line and no number of fields.
+
+    Only records with more fields than the narrowest header are compared with their own. The
+    saved records are filtered by that number as they are read, so parts of
+    them without such a record are passed over.
+
+    ``records`` is ``parse_csv(spark, path)`` and ``headers`` is ``file_headers(records)``
+    when the caller already has them."""
     records = parse_csv(spark, path) if records is None else records
-    widths = materialize(records.where("row_no = 0").select("filename", F.size("fields").alias("expected_fields")))
-    data = records.where("row_no > 0").withColumn("found_fields", F.when(~F.col("open"), F.size("fields")))
+    widths = (file_headers(records) if headers is None else headers).select("filename", "expected_fields")
+    narrowest = widths.agg(F.min("expected_fields")).first()[0]
+    data = records.where("row_no > 0").where(F.col("open") | (F.col("found_fields") > F.lit(narrowest)))
     return _with_header_facts(data, widths).where("open or found_fields > expected_fields").select("filename", "row_no", "record", "expected_fields", "found_fields")
 
 

@@ -5,7 +5,7 @@ import pytest
 from tablescope.operators.profile import profile
 from tablescope.plans.export import profile_export, profile_export_csv_folder
 from tablescope.plans.files import profile_files
-from tablescope.session import shared_folder
+from tablescope.session import materialize, shared_folder
 from tablescope.sources import csv_files
 from tablescope.sources.csv_files import find_malformed_rows, parse_csv, scan_csv, write_csv_folder
 from tablescope.sources.uploads import csv_records
@@ -39,6 +39,20 @@ def test_find_malformed_rows(spark, tmp_path):
     assert sorted((r["row_no"], r["expected_fields"], r["found_fields"]) for r in bad) == [(3, 2, 3), (5, 2, 3), (6, 2, 3)]
 
 
+def test_find_malformed_rows_passes_over_narrow_records(spark, tmp_path):
+    # Made-up files with headers of two and three columns; each has one record that is too long for it.
+    (tmp_path / "a.csv").write_bytes(b"a,b\n1,2\n1,2,3\n")
+    (tmp_path / "b.csv").write_bytes(b"a,b,c\n1,2,3\n1,2,3,4\n")
+    bad = find_malformed_rows(spark, str(tmp_path))
+    assert sorted((r["row_no"], r["expected_fields"], r["found_fields"]) for r in bad.collect()) == [(2, 2, 3), (2, 3, 4)]
+    assert "GreaterThan(found_fields,2)" in bad._jdf.queryExecution().executedPlan().toString()
+
+
+def test_find_malformed_rows_without_headers(spark, tmp_path):
+    (tmp_path / "empty.csv").write_bytes(b"")
+    assert find_malformed_rows(spark, str(tmp_path)).collect() == []
+
+
 def test_records_cut_into_parts(spark, tmp_path):
     # Made-up text, read in parts of 64 bytes, so that quoted fields span parts.
     text = "k,v\n" + "".join(
@@ -91,5 +105,8 @@ def test_profiled_csv_folder_is_parsed_once(spark, tmp_path, monkeypatch, most):
     spark.createDataFrame(rows, "source_file string, age string, notes string").write.parquet(f"{tmp_path}/export_rows.parquet")
     parsed = lambda: set(Path(shared_folder(spark).removeprefix("file:")).glob("csv_records-*"))
     before = parsed()
+    saved = []
+    monkeypatch.setattr(csv_files, "materialize", lambda df: saved.append(df.columns) or materialize(df))
     assert profile_export_csv_folder(spark, str(tmp_path)).first() == profile_export(spark, str(tmp_path)).first()
     assert len(parsed() - before) == 1
+    assert saved == [["filename", "open", "expected_fields", "names"]]
