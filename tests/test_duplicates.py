@@ -26,6 +26,25 @@ def test_flag_duplicates_keeps_first_by_order(spark):
     assert got == {1: False, 2: True, 3: True, 4: False}
 
 
+def test_flag_duplicates_keeps_the_first_copy_as_it_is(spark):
+    nan = float("nan")
+    schema = "id long, t double, tags array<string>, at struct<lat: double, lon: double>"
+    rows = [
+        (1, nan, ["a", None], (nan, 0.0)),
+        (1, None, ["a", None], (None, -0.0)),
+        (1, None, [None, "a"], (None, 0.0)),
+        (None, -0.0, None, None),
+        (None, 0.0, None, None),
+        (None, 0.0, None, (None, None)),
+    ]
+    df = spark.createDataFrame(rows, schema).coalesce(1)
+    flagged = flag_duplicates(df)
+    assert flagged.schema.names == [*df.columns, "is_duplicate"]
+    got = sorted(str((r["id"], r["t"], r["tags"], r["at"] and tuple(r["at"]), r["is_duplicate"])) for r in flagged.collect())
+    assert got == sorted(str((*r, i in (1, 4))) for i, r in enumerate(rows))
+    assert flag_duplicates(df.where("id > 1")).collect() == []
+
+
 def test_flag_duplicates_shuffles_compared_columns_once(spark, odd):
     plan = flag_duplicates(readings.readings(spark, odd))._jdf.queryExecution().executedPlan().toString()
     joins = re.findall(r"SortMergeJoin \[(\w+)#\d+L\], \[(\w+)#\d+L\]", plan)
